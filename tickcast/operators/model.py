@@ -50,6 +50,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("sigma", T.DoubleType()),
     T.StructField("sigma_band", T.DoubleType()),
     T.StructField("lam", T.DoubleType()),
+    T.StructField("drift", T.DoubleType()),
 ])
 
 
@@ -139,7 +140,7 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     except Exception as exc:  # one key's failure must not fail the job
         row.update(status="failed", message=f"{type(exc).__name__}: {exc}"[:500],
                    y_scale=None, m=None, k=None, delta=None, beta=None, sigma=None,
-                   sigma_band=None, lam=None)
+                   sigma_band=None, lam=None, drift=None)
     return pd.DataFrame([row], columns=MODEL_SCHEMA.fieldNames())
 
 
@@ -159,15 +160,16 @@ def predict(models: DataFrame, grid: DataFrame, key: str = "symbol",
             z: float = Z_80) -> DataFrame:
     """Point forecast and 80% band on the grid: ``key, ds, yhat, yhat_lower, yhat_upper``.
 
-    The band is ``yhat +- z * sqrt(sigma^2 + 2 lam^2 S h^3 / 3)`` in scaled
-    units: fitted noise plus the variance of future slope changes arriving at
-    the historical changepoint rate ``S`` with Laplace size ``lam``, ``h``
-    being the scaled time past the end of the history.  It never narrows as
-    the step grows and scales with the prices.
+    The band is ``yhat +- z * sqrt(sigma^2 + drift h + 2 lam^2 S h^3 / 3)``
+    in scaled units, ``h`` being the scaled time past the end of the history:
+    fitted noise, the error growth measured on the held-out tail, and the
+    variance of future slope changes arriving at the historical changepoint
+    rate ``S`` with Laplace size ``lam``.  It never narrows as the step grows
+    and scales with the prices.
     """
     ok = models.where(F.col("status") == "ok").select(
         F.col(key).cast(grid.schema[key].dataType).alias(key), "first_us", "span_us", "cp_t",
-        "y_scale", "m", "k", "delta", "beta", "sigma_band", "lam")
+        "y_scale", "m", "k", "delta", "beta", "sigma_band", "lam", "drift")
     j = grid.join(ok, key)
     t = (F.unix_micros("ds") - F.col("first_us")).cast("double") / F.col("span_us").cast("double")
     j = j.withColumn("_t", t)
@@ -176,7 +178,7 @@ def predict(models: DataFrame, grid: DataFrame, key: str = "symbol",
     seas = _dot(F.col("beta"), seasonal_terms("ds"))
     yhat = (trend + seas) * F.col("y_scale")
     h = F.greatest(F.col("_t") - F.lit(1.0), F.lit(0.0))
-    var = (F.col("sigma_band") ** 2
+    var = (F.col("sigma_band") ** 2 + F.col("drift") * h
            + F.lit(2.0 / 3.0) * F.col("lam") ** 2 * F.size("cp_t") * h ** 3)
     sd = F.col("y_scale") * F.sqrt(var)
     return (j.select(key, "ds", yhat.alias("yhat"), sd.alias("_sd"))

@@ -25,6 +25,10 @@ SIGMA_PRIOR = 0.5
 # has more columns than rows and would otherwise be interpolated exactly.
 SIGMA_FLOOR = 1e-3
 ROUNDS = 60
+# Share of the series held out to measure how errors grow past its end.
+HOLDOUT_SHARE = 0.2
+MAX_HOLDOUT = 24
+MIN_TRAIN = 8
 _EPS = 1e-9
 
 
@@ -38,10 +42,41 @@ def _sigma_mode(rss: float, n: int) -> float:
     return float(np.sqrt(max(s2, 0.0)))
 
 
+def _solve(XtX, Xty, X, ys, base_prec, n_cp):
+    """Posterior mode by alternating penalised solves and sigma updates."""
+    n = len(ys)
+    sigma = max(float(np.std(ys)), SIGMA_FLOOR)
+    prec = base_prec.copy()
+    w = np.zeros(X.shape[1])
+    for _ in range(ROUNDS):
+        w_new = np.linalg.solve(XtX + sigma ** 2 * np.diag(prec), Xty)
+        rss = float(np.sum((ys - X @ w_new) ** 2))
+        sigma = max(_sigma_mode(rss, n), SIGMA_FLOOR)
+        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR * (np.abs(w_new[2:2 + n_cp]) + _EPS))
+        done = np.max(np.abs(w_new - w)) < 1e-10
+        w = w_new
+        if done:
+            break
+    A = XtX + sigma ** 2 * np.diag(prec)
+    rss = float(np.sum((ys - X @ w) ** 2))
+    # Effective degrees of freedom of the penalised fit (trace of the hat matrix),
+    # so the noise scale of the band is not shrunk by what the fit absorbed.
+    dof = float(np.trace(np.linalg.solve(A, XtX)))
+    sigma_band = max(np.sqrt(rss / max(n - dof, 1.0)), sigma)
+    return w, sigma, sigma_band
+
+
 def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray) -> dict:
     """Fit one series; returns scaled coefficients and noise scales.
 
     ``t`` (n,), ``y`` (n,), ``hinge`` (n, S) = max(0, t - s_j), ``seasonal`` (n, F).
+
+    Besides the noise scale, the band needs to know how fast errors grow past
+    the end of the history, which in-sample residuals cannot show.  The last
+    ``HOLDOUT_SHARE`` of the series (at most ``MAX_HOLDOUT`` points) is
+    therefore forecast from a fit on the rest, and ``drift`` is the
+    least-squares rate at which the squared out-of-sample error exceeds the
+    noise variance per unit of scaled time.
     """
     n = len(y)
     y_scale = float(np.max(np.abs(y)))
@@ -53,44 +88,37 @@ def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray) -
     n_cp, n_seas = hinge.shape[1], seasonal.shape[1]
     if np.ptp(ys) == 0.0:
         return {"y_scale": y_scale, "m": float(ys[0]), "k": 0.0, "delta": [0.0] * n_cp,
-                "beta": [0.0] * n_seas, "sigma": 0.0, "sigma_band": 0.0, "lam": 0.0}
+                "beta": [0.0] * n_seas, "sigma": 0.0, "sigma_band": 0.0, "lam": 0.0,
+                "drift": 0.0}
     X = np.column_stack([np.ones(n), t, hinge, seasonal])
     base_prec = np.concatenate([np.full(2, 1.0 / TREND_PRIOR ** 2),
                                 np.full(n_cp, 1.0 / (2.0 * CHANGEPOINT_PRIOR ** 2)),
                                 np.full(n_seas, 1.0 / SEASONALITY_PRIOR ** 2)])
-    XtX, Xty = X.T @ X, X.T @ ys
-    sigma = max(float(np.std(ys)), SIGMA_FLOOR)
-    prec = base_prec.copy()
-    w = np.zeros(X.shape[1])
-    for _ in range(ROUNDS):
-        A = XtX + sigma ** 2 * np.diag(prec)
-        w_new = np.linalg.solve(A, Xty)
-        rss = float(np.sum((ys - X @ w_new) ** 2))
-        sigma = max(_sigma_mode(rss, n), SIGMA_FLOOR)
-        delta = w_new[2:2 + n_cp]
-        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR * (np.abs(delta) + _EPS))
-        done = np.max(np.abs(w_new - w)) < 1e-10
-        w = w_new
-        if done:
-            break
-    A = XtX + sigma ** 2 * np.diag(prec)
-    resid = ys - X @ w
-    rss = float(np.sum(resid ** 2))
-    # Effective degrees of freedom of the penalised fit (trace of the hat matrix),
-    # so the band's noise scale is not shrunk by what the fit absorbed.
-    dof = float(np.trace(np.linalg.solve(A, XtX)))
-    sigma_band = max(np.sqrt(rss / max(n - dof, 1.0)), sigma)
+    w, sigma, sigma_band = _solve(X.T @ X, X.T @ ys, X, ys, base_prec, n_cp)
+    drift = 0.0
+    hold = min(int(n * HOLDOUT_SHARE), MAX_HOLDOUT)
+    if hold >= 1 and n - hold >= MIN_TRAIN:
+        Xa, ya = X[:n - hold], ys[:n - hold]
+        wa, _, band_a = _solve(Xa.T @ Xa, Xa.T @ ya, Xa, ya, base_prec, n_cp)
+        err2 = (ys[n - hold:] - X[n - hold:] @ wa) ** 2
+        h = t[n - hold:] - t[n - hold - 1]
+        drift = max(float(np.sum((err2 - band_a ** 2) * h) / np.sum(h * h)), 0.0)
     delta = w[2:2 + n_cp]
     out = {"y_scale": y_scale, "m": float(w[0]), "k": float(w[1]),
            "delta": [float(v) for v in delta], "beta": [float(v) for v in w[2 + n_cp:]],
            "sigma": float(sigma), "sigma_band": float(sigma_band),
-           "lam": float(np.mean(np.abs(delta))) if n_cp else 0.0}
-    if not all(np.isfinite([out["m"], out["k"], out["sigma_band"]])) or \
-            not np.all(np.isfinite(w)):
+           "lam": float(np.mean(np.abs(delta))) if n_cp else 0.0, "drift": drift}
+    if not np.all(np.isfinite(w)) or not np.isfinite(sigma_band) or not np.isfinite(drift):
         raise ValueError("fit did not converge to finite coefficients")
     return out
 
 
+def band_variance(out: dict, h, n_cp: int):
+    """Scaled variance of the band at scaled time ``h`` past the history."""
+    return (out["sigma_band"] ** 2 + out["drift"] * h
+            + 2.0 * out["lam"] ** 2 * n_cp * h ** 3 / 3.0)
+
+
 def predict(out: dict, t: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray,
             n_cp: int, z: float):
     """Point forecast and band at scaled times ``t`` past the history (t > 1)."""
@@ -98,6 +126,5 @@ def predict(out: dict, t: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray,
     seas = seasonal @ np.asarray(out["beta"]) if seasonal.shape[1] else 0.0
     yhat = (trend + seas) * out["y_scale"]
     h = np.maximum(t - 1.0, 0.0)
-    sd = out["y_scale"] * np.sqrt(out["sigma_band"] ** 2
-                                  + 2.0 * out["lam"] ** 2 * n_cp * h ** 3 / 3.0)
+    sd = out["y_scale"] * np.sqrt(band_variance(out, h, n_cp))
     return yhat, yhat - z * sd, yhat + z * sd
