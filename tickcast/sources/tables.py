@@ -102,3 +102,21 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one stored table as a stream of its files, with its schema.
+
+    A table stored as a folder of files streams that folder; a table stored
+    as one file streams its parent folder filtered to that file name.
+    """
+    path = table_path(tables_dir, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
