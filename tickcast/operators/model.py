@@ -146,6 +146,8 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_models(design: DataFrame, key: str = "symbol") -> DataFrame:
     """One model row per key (``status`` ``ok`` or ``failed``), renamed back to ``key``."""
+    from tickcast.session import ship_package
+    ship_package(design.sparkSession)
     rows = design.select(F.col(key).cast("string").alias("key"), "t", "y", "first_us",
                          "span_us", "cp_t", "hinge", "features")
     fitted = rows.groupBy("key").applyInPandas(_fit_group, MODEL_SCHEMA)
