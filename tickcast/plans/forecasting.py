@@ -18,7 +18,7 @@ from tickcast.functions.numeric import to_price
 from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_to_minute, shifted
 from tickcast.operators import model as M
 from tickcast.operators import series as S
-from tickcast.session import new_run_dir
+from tickcast.session import materialize, new_run_dir
 from tickcast.sources.store import ForecastTable
 from tickcast.sources.tables import Tables, table_path
 
@@ -93,9 +93,11 @@ def forecast_batch(spark, ticks, markets, table: ForecastTable, as_of=None,
     ``work`` so the report and the predictions share one fit.
     """
     work = work or new_run_dir(spark, "batch")
-    plan, series, models, _ = batch_models(ticks, markets, spark, as_of)
-    models.write.mode("errorifexists").parquet(f"{work}/models")
-    models = spark.read.parquet(f"{work}/models")
+    plan, series = S.planned_series(ticks, markets, spark, as_of)
+    plan = materialize(plan, f"{work}/plan")
+    series = materialize(series, f"{work}/series")
+    cps = M.trend_changepoints(series)
+    models = materialize(M.fit_models(M.design_rows(series, cps)), f"{work}/models")
     preds = M.predict(models, S.future_grid(series))
     created = as_of_col(spark, as_of)
     batch = table.append(_log_rows(rounded_forecasts(preds).where(
@@ -182,14 +184,18 @@ def request_series(reqs: DataFrame, ticks: DataFrame) -> DataFrame:
     return hourly.unionByName(minute.drop("bucketing"))
 
 
-def forecast_requests(spark, requests, ticks, markets):
+def forecast_requests(spark, requests, ticks, markets, work: str | None = None):
     """Documents for every request and the forecast rows of the successful ones.
 
     Returns ``(documents, forecasts)``; ``forecasts`` has ``request_id,
-    symbol, ds, yhat, yhat_lower, yhat_upper, requested_at``.
+    symbol, ds, yhat, yhat_lower, yhat_upper, requested_at``.  With ``work``,
+    the normalised requests, series, models and predictions are each written
+    there once and read back, so every output shares one fit.
     """
-    reqs = normalise_requests(requests, markets)
+    keep = (lambda df, name: materialize(df, f"{work}/{name}")) if work else (lambda df, name: df)
+    reqs = keep(normalise_requests(requests, markets), "requests")
     series = request_series(reqs, ticks)
+    series = keep(series, "series") if series is not None else None
     counts = (series.groupBy("request_id").agg(F.count(F.lit(1)).alias("available"))
               if series is not None else None)
     r = reqs if counts is None else reqs.join(counts, "request_id", "left")
@@ -214,7 +220,9 @@ def forecast_requests(spark, requests, ticks, markets):
                         F.explode(F.sequence(F.lit(1), F.col("periods"))).alias("step"))
                 .select("request_id", F.timestamp_micros(
                     F.unix_micros("last_ds") + F.col("step") * F.col("unit")).alias("ds")))
-        models, preds = fit_and_predict(s, grid, key="request_id")
+        cps = M.trend_changepoints(s, "request_id")
+        models = keep(M.fit_models(M.design_rows(s, cps, "request_id"), "request_id"), "models")
+        preds = keep(M.predict(models, grid, "request_id"), "predictions")
         statuses = models.select(F.col("request_id").cast("bigint").alias("request_id"),
                                  F.col("status").alias("fit_status"))
     if statuses is not None:
@@ -250,7 +258,8 @@ def forecast_symbol_job(spark, tables_dir, store_dir: str | None = None) -> Data
     """Serve every stored forecast request; successful forecasts are upserted."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or new_run_dir(spark, "requests")
-    docs, forecasts = forecast_requests(spark, t.forecast_requests, t.coin_ticks, t.markets)
+    docs, forecasts = forecast_requests(spark, t.forecast_requests, t.coin_ticks, t.markets,
+                                        work=f"{store_dir}/work")
     docs.write.mode("errorifexists").parquet(f"{store_dir}/documents")
     if forecasts is not None:
         table = _forecast_table(spark, tables_dir, store_dir)

@@ -88,3 +88,14 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(f, f.relative_to(pkg.parent).as_posix())
     sc.addPyFile(str(out))
     _SHIPPED.add(ident)
+
+
+def materialize(df, path: str):
+    """Write ``df`` once to ``path`` (Parquet) and return it read back.
+
+    Used where one costly intermediate feeds several outputs: it is computed
+    once, and the lineage of what follows starts at a stored table, so a lost
+    executor never forces the upstream work to be redone.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
