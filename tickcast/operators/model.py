@@ -80,29 +80,36 @@ def trend_changepoints(series: DataFrame, key: str = "symbol") -> DataFrame:
 
     With n points in ds order, m = floor(0.8 n) and S = min(25, m - 1), the
     j-th changepoint (j = 1..S) sits at row index round(j (m - 1) / S), halves
-    to even; ``cp_t`` is its position on the series scaled to [0, 1].  Each
-    key's window holds only its bucketed series.
+    to even; ``cp_t`` is its position on the series scaled to [0, 1].
+
+    One windowed pass, no self-join: since (m - 1) / S >= 1, the only j that
+    can round to row index i are floor(i S / (m - 1)) and the next integer,
+    so each row checks those two.  Each key's window holds only its bucketed
+    series, and a filter on the key passes straight through to the scan.
     """
     w = Window.partitionBy(key)
-    indexed = series.select(
-        key, "ds", (F.row_number().over(w.orderBy("ds")) - 1).alias("i"),
+    ordered = w.orderBy("ds")
+    rows = series.select(
+        key, "ds", (F.row_number().over(ordered) - 1).alias("i"),
         F.count(F.lit(1)).over(w).alias("n"), F.min("ds").over(w).alias("first_ds"),
         F.max("ds").over(w).alias("last_ds"))
     m = F.floor(F.col("n") * F.lit(CHANGEPOINT_RANGE))
-    s = F.least(F.lit(MAX_CHANGEPOINTS), m - 1)
-    heads = (indexed.where(F.col("i") == 0)
-             .select(key, "first_ds", "last_ds", m.alias("m"), s.alias("S"))
-             .where(F.col("S") >= 1))
-    slots = heads.select(key, "first_ds", "last_ds", "m", "S",
-                         F.explode(F.sequence(F.lit(1), F.col("S"))).alias("j"))
-    idx = F.bround((F.col("j") * (F.col("m") - 1)).cast("decimal(20,0)")
-                   / F.col("S").cast("decimal(20,0)"), 0).cast("bigint")
-    slots = slots.withColumn("i", idx)
+    rows = rows.withColumn("m", m).withColumn("S", F.least(F.lit(MAX_CHANGEPOINTS), m - 1))
+    rows = rows.where(F.col("S") >= 1)
+
+    def index_of(j):
+        return F.bround((j * (F.col("m") - 1)).cast("decimal(20,0)")
+                        / F.col("S").cast("decimal(20,0)"), 0).cast("bigint")
+
+    base = F.floor((F.col("i") * F.col("S")).cast("decimal(20,0)")
+                   / (F.col("m") - 1).cast("decimal(20,0)")).cast("bigint")
+    hit = lambda j: (j >= 1) & (j <= F.col("S")) & (index_of(j) == F.col("i"))
+    j = F.when(hit(base), base).when(hit(base + 1), base + 1)
     span = (F.unix_micros("last_ds") - F.unix_micros("first_ds")).cast("double")
-    return (slots.join(indexed.select(key, "i", F.col("ds").alias("cp_ds")), [key, "i"])
-            .select(key, F.col("j").cast("int").alias("j"), "cp_ds",
-                    ((F.unix_micros("cp_ds") - F.unix_micros("first_ds")).cast("double")
-                     / span).alias("cp_t")))
+    return (rows.withColumn("j", j).where(F.col("j").isNotNull())
+            .select(key, F.col("j").cast("int").alias("j"), F.col("ds").alias("cp_ds"),
+                    ((F.unix_micros("ds") - F.unix_micros("first_ds")).cast("double") / span)
+                    .alias("cp_t")))
 
 
 def design_rows(series: DataFrame, changepoints: DataFrame, key: str = "symbol") -> DataFrame:

@@ -69,18 +69,25 @@ class ForecastSeries:
 
 
 def forecast_input(ticks: DataFrame, markets: DataFrame, spark=None, as_of=None) -> DataFrame:
-    """History and future grid rows with design columns, for all tracked symbols."""
+    """History and future grid rows with design columns, for all tracked symbols.
+
+    The future rows are derived from the history rows by one aggregate per
+    symbol, so a symbol filter on the view reaches every tick scan.
+    """
     series = S.hourly_series(ticks, markets, spark, as_of)
-    series = (series.withColumn("plan", F.lit("hour"))
-              .withColumn("periods", F.lit(config.HOURLY_PERIODS)))
     cps = M.trend_changepoints(series)
     hist = M.design_rows(series, cps).withColumn("future", F.lit(False))
-    scale = hist.select("symbol", "first_us", "span_us", "cp_t").dropDuplicates(["symbol"])
-    grid = S.future_grid(series).join(scale, "symbol")
+    heads = hist.groupBy("symbol").agg(
+        F.max("ds").alias("last_ds"), F.first("first_us").alias("first_us"),
+        F.first("span_us").alias("span_us"), F.first("cp_t").alias("cp_t"))
+    step_us = F.lit(3_600_000_000)
+    grid = (heads.select("symbol", "first_us", "span_us", "cp_t", "last_ds", F.explode(
+        F.sequence(F.lit(1), F.lit(config.HOURLY_PERIODS))).alias("step"))
+        .withColumn("ds", F.timestamp_micros(F.unix_micros("last_ds") + F.col("step") * step_us)))
     t = F.when(F.col("span_us") > 0, (F.unix_micros("ds") - F.col("first_us")).cast("double")
                / F.col("span_us").cast("double")).otherwise(F.lit(0.0))
     fut = (grid.select("symbol", "ds", F.lit(None).cast("double").alias("y"), t.alias("t"),
-                       "first_us", "span_us", "cp_t", M.seasonal_terms("ds").alias("features"))
+                       "cp_t", M.seasonal_terms("ds").alias("features"))
            .withColumn("hinge", F.transform("cp_t", lambda c: F.greatest(F.col("t") - c,
                                                                         F.lit(0.0))))
            .withColumn("future", F.lit(True)))
