@@ -167,3 +167,31 @@ def test_documents_nest_runs(spark):
         assert [s.time for s in doc.forecast] == [r.ds.strftime("%Y-%m-%dT%H:%M:%S") for r in rows]
         for s, r in zip(doc.forecast, rows):
             assert (s.predicted_price == r.yhat) or (math.isnan(s.predicted_price) and math.isnan(r.yhat))
+
+
+def test_request_points_match_brute_force(spark, tmp_path):
+    import duckdb
+    d = sf_dir("sf0.01")
+    con = duckdb.connect()
+    ticks = con.execute(f"SELECT symbol, epoch_us(event_time) FROM '{d}/coin_ticks.parquet'").fetchall()
+    tracked = {r[0] for r in con.execute(
+        f"SELECT symbol FROM '{d}/markets.parquet' WHERE tracked").fetchall()}
+    reqs = con.execute(f"SELECT request_id, epoch_us(requested_at), symbol, days, granularity, hours "
+                       f"FROM '{d}/forecast_requests.parquet'").fetchall()
+    want = {}
+    for rid, now, sym, days, gran, hours in reqs:
+        if sym not in tracked:
+            want[rid] = None
+            continue
+        minute = gran == "minute"
+        look = (hours or 6) * 3600e6 if minute else (30 if days is None else days) * 86400e6
+        ts = [t for s, t in ticks if s == sym and now - look <= t <= now]
+        if not minute:
+            want[rid] = len({t // 3_600_000_000 for t in ts})
+        else:
+            floors = {t // 60_000_000 for t in ts}
+            want[rid] = len(floors) if len(floors) >= 10 else len(
+                {round(t / 60_000_000) for t in ts})
+    docs = FC.forecast_symbol_job(spark, d, store_dir=str(tmp_path))
+    got = {r.request_id: r.available_points for r in docs.collect()}
+    assert got == want

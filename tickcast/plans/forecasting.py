@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickcast import config
+from tickcast.functions.aggs import mean_of_sums
 from tickcast.functions.numeric import to_price
 from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_to_minute, shifted
 from tickcast.operators import model as M
@@ -130,58 +131,81 @@ def normalise_requests(requests: DataFrame, markets: DataFrame) -> DataFrame:
                     F.col("requested_at").alias("end")))
 
 
-def request_buckets(reqs: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Exact per-request minute sums ``(request_id, fmin, rmin, s, n)`` over ``[start, end]``.
+_DAY_US = 86_400_000_000
 
-    Ticks are rolled up once to ``(symbol, floored minute, nearest minute)``
-    sums; a request takes the rolled-up minutes strictly inside its window
-    and raw ticks only for the two edge minutes it cuts.  Both joins are keyed
-    by symbol plus a day (or the edge minute), so a symbol's history is
-    spread over many tasks and no request compares against all of it.
+
+def _with_day(df: DataFrame, col: str) -> DataFrame:
+    return df.withColumn("day", F.floor(F.unix_micros(col) / F.lit(_DAY_US)))
+
+
+def _covering_days(reqs: DataFrame, lo: str, hi: str) -> DataFrame:
+    return reqs.select("*", F.explode(F.sequence(
+        F.floor(F.unix_micros(lo) / F.lit(_DAY_US)),
+        F.floor(F.unix_micros(hi) / F.lit(_DAY_US)))).alias("day"))
+
+
+def _edge_ticks(recent: DataFrame, reqs: DataFrame, unit: str) -> DataFrame:
+    """Raw ticks inside ``[start, end]`` that fall in the two edge buckets of a request."""
+    edges = reqs.select("request_id", "symbol", "start", "end", F.explode(F.array_distinct(
+        F.array(floor_time("start", unit), floor_time("end", unit)))).alias("edge"))
+    return (recent.withColumn("edge", floor_time("event_time", unit))
+            .join(edges, ["symbol", "edge"])
+            .where((F.col("event_time") >= F.col("start")) & (F.col("event_time") <= F.col("end"))))
+
+
+def request_buckets(reqs: DataFrame, ticks: DataFrame):
+    """Exact per-request bucket sums over each request's ``[start, end]``.
+
+    Returns ``(hourly, minute)``: ``request_id, ds, s, n`` for hourly requests
+    and ``request_id, fmin, rmin, s, n`` for minute requests.  Ticks are rolled
+    up once to ``(symbol, floored minute, nearest minute)`` and from there to
+    hours.  A request takes the rolled-up buckets strictly inside its window
+    and raw ticks only for the two edge buckets it cuts, so a 30-day hourly
+    request joins about 720 rows, not its raw ticks.  Joins are keyed by
+    symbol plus day (or edge bucket), spreading a hot symbol over many tasks.
     """
-    day = 86_400_000_000
-    lo_min = floor_time("start", "minute")
-    hi_min = floor_time("end", "minute")
-    r = reqs.select("request_id", "symbol", "start", "end", lo_min.alias("lo_min"),
-                    hi_min.alias("hi_min"))
     min_start = reqs.agg(F.min("start")).first()[0]
     if min_start is None:
-        return None
+        return None, None
     recent = ticks.where(F.col("event_time") >= F.lit(min_start))
-    rolled = (recent.groupBy("symbol", floor_time("event_time", "minute").alias("fmin"),
-                             round_to_minute("event_time").alias("rmin"))
-              .agg(F.sum("price").alias("s"), F.count("price").alias("n"))
-              .withColumn("day", F.floor(F.unix_micros("fmin") / F.lit(day))))
-    r_days = r.select("*", F.explode(F.sequence(
-        F.floor(F.unix_micros("lo_min") / F.lit(day)),
-        F.floor(F.unix_micros("hi_min") / F.lit(day)))).alias("day"))
-    interior = (rolled.join(r_days, ["symbol", "day"])
-                .where((F.col("fmin") > F.col("lo_min")) & (F.col("fmin") < F.col("hi_min")))
+    minutes = (recent.groupBy("symbol", floor_time("event_time", "minute").alias("fmin"),
+                              round_to_minute("event_time").alias("rmin"))
+               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+    hours = (minutes.groupBy("symbol", floor_time("fmin", "hour").alias("ds"))
+             .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+
+    hr = (reqs.where(F.col("mode") == "hour")
+          .select("request_id", "symbol", "start", "end",
+                  floor_time("start", "hour").alias("lo"), floor_time("end", "hour").alias("hi")))
+    h_inside = (_with_day(hours, "ds").join(_covering_days(hr, "lo", "hi"), ["symbol", "day"])
+                .where((F.col("ds") > F.col("lo")) & (F.col("ds") < F.col("hi")))
+                .select("request_id", "ds", "s", "n"))
+    h_edges = (_edge_ticks(recent, hr, "hour")
+               .groupBy("request_id", F.col("edge").alias("ds"))
+               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+    hourly = h_inside.unionByName(h_edges)
+
+    mr = (reqs.where(F.col("mode") == "minute")
+          .select("request_id", "symbol", "start", "end", floor_time("start", "minute").alias("lo"),
+                  floor_time("end", "minute").alias("hi")))
+    m_inside = (_with_day(minutes, "fmin").join(_covering_days(mr, "lo", "hi"), ["symbol", "day"])
+                .where((F.col("fmin") > F.col("lo")) & (F.col("fmin") < F.col("hi")))
                 .select("request_id", "fmin", "rmin", "s", "n"))
-    edges = r.select("request_id", "symbol", "start", "end",
-                     F.explode(F.array_distinct(F.array("lo_min", "hi_min"))).alias("fmin"))
-    edge_ticks = (recent.withColumn("fmin", floor_time("event_time", "minute"))
-                  .join(edges, ["symbol", "fmin"])
-                  .where((F.col("event_time") >= F.col("start"))
-                         & (F.col("event_time") <= F.col("end")))
-                  .groupBy("request_id", "fmin", round_to_minute("event_time").alias("rmin"))
-                  .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
-    return interior.unionByName(edge_ticks)
+    m_edges = (_edge_ticks(recent, mr, "minute")
+               .groupBy("request_id", F.col("edge").alias("fmin"),
+                        round_to_minute("event_time").alias("rmin"))
+               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+    return hourly, m_inside.unionByName(m_edges)
 
 
 def request_series(reqs: DataFrame, ticks: DataFrame) -> DataFrame:
     """``request_id, ds, y`` of every supported request, in its own mode."""
-    ok = reqs.where(F.col("supported"))
-    buckets = request_buckets(ok, ticks)
-    if buckets is None:
+    hourly, minute = request_buckets(reqs.where(F.col("supported")), ticks)
+    if hourly is None:
         return None
-    modes = ok.select("request_id", "mode")
-    b = buckets.join(modes, "request_id")
-    hourly = (b.where(F.col("mode") == "hour")
-              .groupBy("request_id", floor_time("fmin", "hour").alias("ds"))
-              .agg((F.sum("s").cast("double") / F.sum("n")).alias("y")))
-    minute = S.fallback_from_buckets(b.where(F.col("mode") == "minute"), key="request_id")
-    return hourly.unionByName(minute.drop("bucketing"))
+    h = hourly.groupBy("request_id", "ds").agg(mean_of_sums("s", "n").alias("y"))
+    m = S.fallback_from_buckets(minute, key="request_id").drop("bucketing")
+    return h.unionByName(m)
 
 
 def forecast_requests(spark, requests, ticks, markets, work: str | None = None):
