@@ -16,14 +16,14 @@ AS_OF = datetime(2030, 7, 6)
 
 
 def ticks(spark, rows):
-    """Tick rows from (symbol, event_time, price[, price_change_percent])."""
+    """Made-up tick rows from (symbol, event_time, price[, price_change_percent])."""
     full = [(r[0], r[1], Decimal(str(r[2])), None, Decimal(str(r[3])) if len(r) > 3 else None,
              None, None, None, r[1]) for r in rows]
     return spark.createDataFrame(full, COIN_TICKS)
 
 
 def forecasts(spark, rows):
-    """Forecast rows from (symbol, forecast_time, predicted[, lower, upper, created_at])."""
+    """Made-up forecast rows from (symbol, forecast_time, predicted[, lower, upper, created_at])."""
     full = []
     for i, r in enumerate(rows):
         lo = Decimal(str(r[3])) if len(r) > 3 and r[3] is not None else None

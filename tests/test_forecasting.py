@@ -79,6 +79,7 @@ def _markets(spark, symbols):
 def test_requests_validate_default_and_forecast(spark):
     ticks = (_hourly_ticks(spark, "AAAUSDT", 30).unionByName(_hourly_ticks(spark, "BBBUSDT", 9)))
     markets = _markets(spark, ["AAAUSDT", "BBBUSDT"])
+    # made-up requests as callers might type them
     reqs = spark.createDataFrame([
         (1, AS_OF, "AAAUSDT", None, None, None, None),
         (2, AS_OF, "aaausdt", None, None, None, None),
@@ -124,6 +125,7 @@ def test_minute_request_uses_nearest_minute_fallback(spark):
 
 
 def test_upsert_latest_wins_keeps_ids_and_is_idempotent(spark):
+    # made-up stored forecasts and runs, some deliberately non-finite
     t = datetime(2030, 7, 6, 1)
     stored = spark.createDataFrame([
         (11, "AAAUSDT", t, 1, 0, 2, datetime(2030, 7, 5, 23)),
