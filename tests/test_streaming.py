@@ -86,3 +86,25 @@ def test_stream_views_do_not_depend_on_batches(spark, tmp_path):
             assert a == b or all(
                 (x == y) or (isinstance(x, float) and y == pytest.approx(x, rel=1e-12))
                 for x, y in zip(a, b))
+
+
+def test_forecast_refresh_writes_touched_symbols_once(spark, tmp_path):
+    from tickcast.config import resolve_as_of
+    from tickcast.plans.series_jobs import forecast_eligibility_job, granularity_plan_job
+    from tickcast.streaming.refresh import forecast_refresh_stream_job
+    d = sf_dir("sf0.01")
+    store = str(tmp_path / "refresh")
+    table = forecast_refresh_stream_job(spark, d, store_dir=store)
+    as_of = F.timestamp_micros(F.lit(resolve_as_of(None)))
+    fresh = table.where(F.col("created_at") == as_of)
+    planned = {r.symbol for r in granularity_plan_job(spark, d).collect() if r.plan != "insufficient"}
+    eligible = {r.symbol for r in forecast_eligibility_job(spark, d).collect() if r.eligible}
+    priority = {r.symbol for r in spark.read.parquet(f"{d}/markets.parquet")
+                .where("priority AND tracked").collect()}
+    # Batch symbols by their plan, plus priority symbols by the single-symbol rule.
+    assert {r.symbol for r in fresh.select("symbol").distinct().collect()} == (
+        planned | (priority & eligible))
+    assert table.groupBy("symbol", "forecast_time").count().where("count > 1").count() == 0
+    before = table.count()
+    again = forecast_refresh_stream_job(spark, d, store_dir=store)
+    assert again.count() == before

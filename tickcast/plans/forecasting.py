@@ -72,18 +72,18 @@ def batch_report(markets: DataFrame, plan: DataFrame, models: DataFrame) -> Data
     return report.join(F.broadcast(processed), "_one").drop("_one")
 
 
-def _forecast_table(spark, tables_dir, store_dir) -> ForecastTable:
+def open_forecast_table(spark, tables_dir, store_dir) -> ForecastTable:
     return ForecastTable(spark, [table_path(tables_dir, "coin_forecasts")],
                          f"{store_dir}/coin_forecasts_log")
 
 
-def _log_rows(rows: DataFrame, created_at, run_key) -> DataFrame:
+def log_rows(rows: DataFrame, created_at, run_key) -> DataFrame:
     return rows.select(*FORECAST_COLUMNS, created_at.alias("created_at"),
                        F.xxhash64(run_key, created_at).alias("run_id"))
 
 
-def _written(table: ForecastTable, batch: str) -> DataFrame:
-    return (table._log_batches().where(F.col("batch") == batch).select(*FORECAST_COLUMNS))
+def written_rows(table: ForecastTable, batch: str) -> DataFrame:
+    return (table.log_batches().where(F.col("batch") == batch).select(*FORECAST_COLUMNS))
 
 
 def forecast_batch(spark, ticks, markets, table: ForecastTable, as_of=None,
@@ -101,9 +101,9 @@ def forecast_batch(spark, ticks, markets, table: ForecastTable, as_of=None,
     models = materialize(M.fit_models(M.design_rows(series, cps)), f"{work}/models")
     preds = M.predict(models, S.future_grid(series))
     created = as_of_col(spark, as_of)
-    batch = table.append(_log_rows(rounded_forecasts(preds).where(
+    batch = table.append(log_rows(rounded_forecasts(preds).where(
         F.col("predicted_price").isNotNull()), created, F.col("symbol")))
-    return _written(table, batch), batch_report(markets, plan, models)
+    return written_rows(table, batch), batch_report(markets, plan, models)
 
 
 # Single-symbol requests ---------------------------------------------------------------
@@ -286,7 +286,7 @@ def forecast_symbol_job(spark, tables_dir, store_dir: str | None = None) -> Data
                                         work=f"{store_dir}/work")
     docs.write.mode("errorifexists").parquet(f"{store_dir}/documents")
     if forecasts is not None:
-        table = _forecast_table(spark, tables_dir, store_dir)
+        table = open_forecast_table(spark, tables_dir, store_dir)
         rows = forecasts.select("symbol", F.col("ds").alias("forecast_time"),
                                 to_price("yhat").alias("predicted_price"),
                                 to_price("yhat_lower").alias("lower_bound"),
@@ -339,7 +339,7 @@ def forecast_batch_job(spark, tables_dir, as_of=None, store_dir: str | None = No
     """Run the batch forecast and upsert it; returns the rows written."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or new_run_dir(spark, "batch")
-    table = _forecast_table(spark, tables_dir, store_dir)
+    table = open_forecast_table(spark, tables_dir, store_dir)
     written, report = forecast_batch(spark, t.coin_ticks, t.markets, table, as_of, store_dir)
     report.write.mode("errorifexists").parquet(f"{store_dir}/report")
     return written
@@ -365,11 +365,11 @@ def priority_forecast_job(spark, tables_dir, as_of=None, store_dir: str | None =
     """Refresh priority symbols and upsert; returns the rows written."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or new_run_dir(spark, "priority")
-    table = _forecast_table(spark, tables_dir, store_dir)
+    table = open_forecast_table(spark, tables_dir, store_dir)
     rows = rounded_forecasts(priority_forecast(spark, t.coin_ticks, t.markets, as_of))
-    batch = table.append(_log_rows(rows.where(F.col("predicted_price").isNotNull()),
+    batch = table.append(log_rows(rows.where(F.col("predicted_price").isNotNull()),
                                    as_of_col(spark, as_of), F.col("symbol")))
-    return _written(table, batch)
+    return written_rows(table, batch)
 
 
 def forecast_backtest(spark, ticks, markets, as_of=None, holdout_hours: float = 24) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.functions.timecols import as_of_col
-from tickcast.plans.forecasting import (_forecast_table, _log_rows, forecast_batch,
+from tickcast.plans.forecasting import (open_forecast_table, log_rows, forecast_batch,
                                         priority_forecast, rounded_forecasts)
 from tickcast.session import new_run_dir
 from tickcast.sources.store import ForecastTable
@@ -36,7 +36,7 @@ def start_refresh(spark: SparkSession, tick_stream: DataFrame, history: DataFram
         touched = _touched(batch, markets)
         if priority_only:
             rows = rounded_forecasts(priority_forecast(spark, history, touched, as_of))
-            table.append(_log_rows(rows.where(F.col("predicted_price").isNotNull()),
+            table.append(log_rows(rows.where(F.col("predicted_price").isNotNull()),
                                    as_of_col(spark, as_of), F.col("symbol")))
         else:
             forecast_batch(spark, history, touched, table, as_of, f"{work}/{uuid.uuid4().hex}")
@@ -50,7 +50,7 @@ def forecast_refresh_stream_job(spark, tables_dir, as_of=None,
     """Run both refresh queries over the ticks available now; returns the forecast table."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or new_run_dir(spark, "refresh")
-    table = _forecast_table(spark, tables_dir, store_dir)
+    table = open_forecast_table(spark, tables_dir, store_dir)
     for priority in (False, True):
         name = "priority" if priority else "all"
         q = start_refresh(spark, read_stream(spark, tables_dir, "coin_ticks"), t.coin_ticks,
