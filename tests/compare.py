@@ -41,6 +41,8 @@ def _norm(v):
         return ("num", float(v))
     if v is None:
         return ("null", 0)
+    if isinstance(v, (list, tuple)):
+        return ("list", tuple(_norm(x) for x in v))
     return ("str", str(v))
 
 
@@ -73,6 +75,8 @@ def _sort_key(row):
 def _close(a, b, rel=1e-9, abs_=1e-9):
     if a[0] != b[0]:
         return False
+    if a[0] == "list":
+        return len(a[1]) == len(b[1]) and all(_close(x, y, rel, abs_) for x, y in zip(a[1], b[1]))
     if a[0] == "num":
         x, y = a[1], b[1]
         if math.isnan(x) or math.isnan(y):
