@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickcast.functions.aggs import exact_mean
 from tickcast.functions.labels import sentiment, signal
