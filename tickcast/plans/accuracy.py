@@ -94,6 +94,37 @@ def accuracy_tracker(forecasts, ticks, spark=None, as_of=None,
             .orderBy(F.col("avg_error_percent").asc_nulls_last(), "symbol"))
 
 
+def forecast_extremes(forecasts, ticks, spark=None, as_of=None,
+                      tolerance_s: float = config.ACCURACY_TOLERANCE_S) -> DataFrame:
+    """Per symbol, its best and worst matured forecast by % error against nearby ticks.
+
+    Pairs are those of ``forecast_errors``; pairs against a zero price have no
+    % error and are skipped.  Ties go to the earlier forecast, then the
+    earlier tick.  Both picks are ordered-struct aggregates, combined on the
+    map side.
+    """
+    e = forecast_errors(forecasts, ticks, spark, as_of, tolerance_s).where(
+        F.col("percentage_error").isNotNull())
+    f_us, t_us = F.unix_micros("forecast_time"), F.unix_micros("event_time")
+    best = F.min(F.struct(F.col("percentage_error").alias("e"), f_us.alias("f"),
+                          t_us.alias("t"))).alias("best")
+    worst = F.max(F.struct(F.col("percentage_error").alias("e"), (-f_us).alias("f"),
+                           (-t_us).alias("t"))).alias("worst")
+    return (e.groupBy("symbol").agg(best, worst)
+            .select("symbol",
+                    F.timestamp_micros(F.col("best.f")).alias("best_forecast_time"),
+                    F.timestamp_micros(F.col("best.t")).alias("best_event_time"),
+                    F.col("best.e").alias("best_error_percent"),
+                    F.timestamp_micros(-F.col("worst.f")).alias("worst_forecast_time"),
+                    F.timestamp_micros(-F.col("worst.t")).alias("worst_event_time"),
+                    F.col("worst.e").alias("worst_error_percent")))
+
+
+def forecast_extremes_job(spark, tables_dir, as_of=None):
+    t = Tables(spark, tables_dir)
+    return forecast_extremes(t.coin_forecasts, t.coin_ticks, spark, as_of)
+
+
 def tolerance_join_job(spark, tables_dir, as_of=None,
                        tolerance_s: float = config.ACCURACY_TOLERANCE_S):
     t = Tables(spark, tables_dir)

@@ -82,12 +82,15 @@ def price_outlook(ticks, forecasts, spark=None, as_of=None, steps: int = 24) ->
 
 
 def recent_forecasts(forecasts, spark=None, as_of=None, window_hours: float = 24,
-                     limit: int = 100) -> DataFrame:
-    """The ``limit`` most recently written forecasts of the last ``window_hours``."""
-    return (forecasts.where(F.col("created_at") >= shifted(spark, as_of, hours=-window_hours))
-            .select("symbol", "forecast_time", "predicted_price", "created_at")
-            .orderBy(F.col("created_at").desc(), "symbol", "forecast_time")
-            .limit(limit))
+                     limit: int | None = 100) -> DataFrame:
+    """The ``limit`` most recently written forecasts of the last ``window_hours``.
+
+    ``limit=None`` returns every row of the window (e.g. the last hour's writes).
+    """
+    out = (forecasts.where(F.col("created_at") >= shifted(spark, as_of, hours=-window_hours))
+           .select("symbol", "forecast_time", "predicted_price", "created_at")
+           .orderBy(F.col("created_at").desc(), "symbol", "forecast_time"))
+    return out if limit is None else out.limit(limit)
 
 
 def hourly_stats(ticks: DataFrame) -> DataFrame:
