@@ -140,3 +140,18 @@ def test_seasonal_terms_match_formula(spark):
         for k in range(1, order + 1):
             want += [math.sin(2 * math.pi * k * t / period), math.cos(2 * math.pi * k * t / period)]
     assert row == pytest.approx(want, abs=1e-9)
+
+
+def test_solver_design_matches_spark_definitions(spark):
+    from tickcast.operators import model_kernel as K
+    rng = np.random.default_rng(9)
+    hours = np.sort(rng.choice(np.arange(900), size=300, replace=False))
+    pts = [(T0 + timedelta(hours=int(h)), 1.0) for h in hours]
+    series = _series(spark, {"A": pts})
+    spark_cp = [r.cp_t for r in M.trend_changepoints(series).orderBy("j").collect()]
+    ds_us = np.array([int((ds - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+                      for ds, _ in pts])
+    t = (ds_us - ds_us[0]) / (ds_us[-1] - ds_us[0])
+    assert list(K.changepoint_positions(t)) == pytest.approx(spark_cp, rel=1e-12)
+    spark_f = np.array([r.features for r in M.seasonal_features(series).orderBy("ds").collect()])
+    assert np.allclose(K.fourier_terms(ds_us), spark_f, atol=1e-9)

@@ -1,13 +1,14 @@
 """The forecast model as Spark jobs over all keys at once.
 
-Spark builds everything around the fit: the Fourier seasonality terms, the
-trend changepoints, the scaled design rows, the future grid, the point
-forecast and the 80% band are column expressions and small windows.  Only
-the per-key penalised least-squares solve runs in Python, as a grouped
-``applyInPandas`` over rows that are already bucketed, so each group holds
-at most one lookback of buckets (720 hourly points by default) no matter
-how many raw ticks a key has.  A key whose fit fails reports ``failed``
-and does not affect any other key.
+Spark computes the bucketed series, the future grid, the point forecast and
+the 80% band as column expressions, and exposes the Fourier seasonality
+terms, the trend changepoints and the scaled design rows as DataFrames (for
+reports and the SQL table function).  Only the per-key penalised
+least-squares solve runs in Python, as one grouped ``applyInPandas`` that
+receives just ``(key, ds, y)`` of already bucketed rows - each group holds at
+most one lookback of buckets (720 hourly points by default) however many raw
+ticks a key has - and builds the same design columns in NumPy.  A key whose
+fit fails reports ``failed`` and does not affect any other key.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from pyspark.sql import types as T
 
 from tickcast.operators import model_kernel
 
-# Seasonal components: (period in days, Fourier order).  Daily, weekly, and an
-# extra component of period one day and order 8; no yearly component.
-SEASONALITIES = ((1.0, 4), (7.0, 3), (1.0, 8))
+SEASONALITIES = model_kernel.SEASONALITIES
 N_FEATURES = 2 * sum(order for _, order in SEASONALITIES)
-MAX_CHANGEPOINTS = 25
-CHANGEPOINT_RANGE = 0.8
+MAX_CHANGEPOINTS = model_kernel.MAX_CHANGEPOINTS
+CHANGEPOINT_RANGE = model_kernel.CHANGEPOINT_RANGE
 INTERVAL_WIDTH = 0.8
 # Two-sided normal quantile of the interval width.
 Z_80 = 1.2815515655446004
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = model_kernel.MICROS_PER_DAY
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -132,31 +131,30 @@ def design_rows(series: DataFrame, changepoints: DataFrame, key: str = "symbol")
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("t")
-    head = pdf.iloc[0]
-    row = {"key": str(head["key"]), "n_points": len(pdf), "first_us": int(head["first_us"]),
-           "span_us": int(head["span_us"]), "cp_t": list(head["cp_t"]), "message": None}
+    row = {"key": str(pdf["key"].iloc[0]), "n_points": len(pdf), "message": None}
     try:
-        n_cp = len(row["cp_t"])
-        hinge = (np.vstack(pdf["hinge"].to_numpy()) if n_cp
-                 else np.zeros((len(pdf), 0)))
-        seasonal = np.vstack(pdf["features"].to_numpy())
-        out = model_kernel.fit(pdf["t"].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float),
-                               hinge, seasonal)
+        out = model_kernel.fit_series(pdf["ds_us"].to_numpy(dtype="int64"),
+                                      pdf["y"].to_numpy(dtype=float))
         row.update(out, status="ok")
     except Exception as exc:  # one key's failure must not fail the job
         row.update(status="failed", message=f"{type(exc).__name__}: {exc}"[:500],
-                   y_scale=None, m=None, k=None, delta=None, beta=None, sigma=None,
-                   sigma_band=None, lam=None, drift=None)
+                   first_us=None, span_us=None, cp_t=None, y_scale=None, m=None, k=None,
+                   delta=None, beta=None, sigma=None, sigma_band=None, lam=None, drift=None)
     return pd.DataFrame([row], columns=MODEL_SCHEMA.fieldNames())
 
 
-def fit_models(design: DataFrame, key: str = "symbol") -> DataFrame:
-    """One model row per key (``status`` ``ok`` or ``failed``), renamed back to ``key``."""
+def fit_models(series: DataFrame, key: str = "symbol") -> DataFrame:
+    """One model row per key (``status`` ``ok`` or ``failed``), renamed back to ``key``.
+
+    Only ``(key, ds, y)`` crosses to Python: the solver builds the same
+    changepoints and Fourier columns as ``trend_changepoints`` and
+    ``seasonal_terms`` from the bucket times, and returns the changepoint
+    positions with the coefficients, so prediction stays in Spark.
+    """
     from tickcast.session import ship_package
-    ship_package(design.sparkSession)
-    rows = design.select(F.col(key).cast("string").alias("key"), "t", "y", "first_us",
-                         "span_us", "cp_t", "hinge", "features")
+    ship_package(series.sparkSession)
+    rows = series.select(F.col(key).cast("string").alias("key"),
+                         F.unix_micros("ds").alias("ds_us"), "y")
     fitted = rows.groupBy("key").applyInPandas(_fit_group, MODEL_SCHEMA)
     return fitted.withColumnRenamed("key", key)
 

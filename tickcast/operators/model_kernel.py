@@ -17,6 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 
+# Seasonal components: (period in days, Fourier order).  Daily, weekly, and an
+# extra component of period one day and order 8; no yearly component.
+SEASONALITIES = ((1.0, 4), (7.0, 3), (1.0, 8))
+MAX_CHANGEPOINTS = 25
+CHANGEPOINT_RANGE = 0.8
+MICROS_PER_DAY = 86_400_000_000
+
 TREND_PRIOR = 5.0
 CHANGEPOINT_PRIOR = 0.05
 SEASONALITY_PRIOR = 10.0
@@ -113,6 +120,47 @@ def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray) -
     return out
 
 
+def fourier_terms(ds_us: np.ndarray) -> np.ndarray:
+    """The seasonal columns of timestamps given in epoch microseconds (n, 30)."""
+    t = ds_us.astype(float) / MICROS_PER_DAY
+    cols = []
+    for period, order in SEASONALITIES:
+        for k in range(1, order + 1):
+            arg = 2.0 * np.pi * k * t / period
+            cols += [np.sin(arg), np.cos(arg)]
+    return np.column_stack(cols)
+
+
+def changepoint_positions(t: np.ndarray) -> np.ndarray:
+    """Scaled positions of the potential changepoints of a sorted series.
+
+    m = floor(0.8 n), S = min(25, m - 1); the j-th sits at row
+    round(j (m - 1) / S), halves to even, for j = 1..S.
+    """
+    m = int(np.floor(len(t) * CHANGEPOINT_RANGE))
+    s = min(MAX_CHANGEPOINTS, m - 1)
+    if s < 1:
+        return np.zeros(0)
+    idx = np.round(np.arange(1, s + 1) * (m - 1) / s).astype(int)
+    return t[idx]
+
+
+def fit_series(ds_us: np.ndarray, y: np.ndarray) -> dict:
+    """Scale one bucketed series, build its design columns and fit it.
+
+    Adds ``first_us``, ``span_us`` and ``cp_t`` to the result of ``fit``.
+    """
+    order = np.argsort(ds_us, kind="stable")
+    ds_us, y = ds_us[order], y[order]
+    first, span = int(ds_us[0]), int(ds_us[-1] - ds_us[0])
+    t = (ds_us - first) / span if span > 0 else np.zeros(len(ds_us))
+    cp_t = changepoint_positions(t)
+    hinge = np.maximum(t[:, None] - cp_t[None, :], 0.0)
+    out = fit(t, y, hinge, fourier_terms(ds_us))
+    out.update(first_us=first, span_us=span, cp_t=[float(v) for v in cp_t])
+    return out
+
+
 def band_variance(out: dict, h, n_cp: int):
     """Scaled variance of the band at scaled time ``h`` past the history."""
     return (out["sigma_band"] ** 2 + out["drift"] * h

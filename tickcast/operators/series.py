@@ -152,15 +152,20 @@ def granularity_plan(ticks: DataFrame, markets: DataFrame, spark=None, as_of=Non
                     periods.cast("int").alias("periods")))
 
 
-def planned_series(ticks: DataFrame, markets: DataFrame, spark=None,
-                   as_of=None) -> tuple[DataFrame, DataFrame]:
+def planned_series(ticks: DataFrame, markets: DataFrame, spark=None, as_of=None,
+                   hourly: DataFrame | None = None,
+                   minute: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The plan and, for planned symbols, the series it chose.
 
     Returns ``(plan, series)`` where ``series`` has ``symbol, ds, y, plan, periods``.
+    Already computed hourly (30-day) and minute (1-hour, with fallback)
+    series can be passed in so that both outputs derive from one computation.
     """
-    hourly = hourly_series(ticks, markets, spark, as_of)
-    minute = minute_series_fallback(ticks, markets, spark, as_of,
-                                    hours=config.BATCH_MINUTE_HOURS)
+    if hourly is None:
+        hourly = hourly_series(ticks, markets, spark, as_of)
+    if minute is None:
+        minute = minute_series_fallback(ticks, markets, spark, as_of,
+                                        hours=config.BATCH_MINUTE_HOURS)
     plan = granularity_plan(ticks, markets, spark, as_of, hourly, minute)
     chosen = plan.where(F.col("plan") != "insufficient").select("symbol", "plan", "periods")
     series = (hourly.withColumn("plan", F.lit("hour"))

@@ -29,8 +29,7 @@ STEP_MICROS = {"hour": 3_600_000_000, "minute": 60_000_000}
 
 def fit_and_predict(series: DataFrame, grid: DataFrame, key: str = "symbol"):
     """Models and predictions for the keys of ``series`` on ``grid``."""
-    cps = M.trend_changepoints(series, key)
-    models = M.fit_models(M.design_rows(series, cps, key), key)
+    models = M.fit_models(series, key)
     return models, M.predict(models, grid, key)
 
 
@@ -94,11 +93,13 @@ def forecast_batch(spark, ticks, markets, table: ForecastTable, as_of=None,
     ``work`` so the report and the predictions share one fit.
     """
     work = work or new_run_dir(spark, "batch")
-    plan, series = S.planned_series(ticks, markets, spark, as_of)
-    plan = materialize(plan, f"{work}/plan")
+    hourly = materialize(S.hourly_series(ticks, markets, spark, as_of), f"{work}/hourly")
+    minute = materialize(S.minute_series_fallback(ticks, markets, spark, as_of,
+                                                  hours=config.BATCH_MINUTE_HOURS),
+                         f"{work}/minute")
+    plan, series = S.planned_series(ticks, markets, spark, as_of, hourly, minute)
     series = materialize(series, f"{work}/series")
-    cps = M.trend_changepoints(series)
-    models = materialize(M.fit_models(M.design_rows(series, cps)), f"{work}/models")
+    models = materialize(M.fit_models(series), f"{work}/models")
     preds = M.predict(models, S.future_grid(series))
     created = as_of_col(spark, as_of)
     batch = table.append(log_rows(rounded_forecasts(preds).where(
@@ -158,25 +159,23 @@ def request_buckets(reqs: DataFrame, ticks: DataFrame):
 
     Returns ``(hourly, minute)``: ``request_id, ds, s, n`` for hourly requests
     and ``request_id, fmin, rmin, s, n`` for minute requests.  Ticks are rolled
-    up once to ``(symbol, floored minute, nearest minute)`` and from there to
-    hours.  A request takes the rolled-up buckets strictly inside its window
-    and raw ticks only for the two edge buckets it cuts, so a 30-day hourly
-    request joins about 720 rows, not its raw ticks.  Joins are keyed by
-    symbol plus day (or edge bucket), spreading a hot symbol over many tasks.
+    up once to ``(symbol, hour)`` and, only on the days minute requests cover,
+    to ``(symbol, floored minute, nearest minute)``.  A request takes the
+    rolled-up buckets strictly inside its window and raw ticks only for the two
+    edge buckets it cuts, so a 30-day hourly request joins about 720 rows, not
+    its raw ticks.  Joins are keyed by symbol plus day (or edge bucket),
+    spreading a hot symbol over many tasks.
     """
     min_start = reqs.agg(F.min("start")).first()[0]
     if min_start is None:
         return None, None
     recent = ticks.where(F.col("event_time") >= F.lit(min_start))
-    minutes = (recent.groupBy("symbol", floor_time("event_time", "minute").alias("fmin"),
-                              round_to_minute("event_time").alias("rmin"))
-               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
-    hours = (minutes.groupBy("symbol", floor_time("fmin", "hour").alias("ds"))
-             .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
 
     hr = (reqs.where(F.col("mode") == "hour")
           .select("request_id", "symbol", "start", "end",
                   floor_time("start", "hour").alias("lo"), floor_time("end", "hour").alias("hi")))
+    hours = (recent.groupBy("symbol", floor_time("event_time", "hour").alias("ds"))
+             .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
     h_inside = (_with_day(hours, "ds").join(_covering_days(hr, "lo", "hi"), ["symbol", "day"])
                 .where((F.col("ds") > F.col("lo")) & (F.col("ds") < F.col("hi")))
                 .select("request_id", "ds", "s", "n"))
@@ -188,7 +187,14 @@ def request_buckets(reqs: DataFrame, ticks: DataFrame):
     mr = (reqs.where(F.col("mode") == "minute")
           .select("request_id", "symbol", "start", "end", floor_time("start", "minute").alias("lo"),
                   floor_time("end", "minute").alias("hi")))
-    m_inside = (_with_day(minutes, "fmin").join(_covering_days(mr, "lo", "hi"), ["symbol", "day"])
+    m_days = _covering_days(mr, "lo", "hi")
+    # Minute windows are short: roll up only the (symbol, day) slices they cover.
+    slices = m_days.select("symbol", "day").distinct()
+    minutes = (_with_day(recent, "event_time").join(slices, ["symbol", "day"], "left_semi")
+               .groupBy("symbol", floor_time("event_time", "minute").alias("fmin"),
+                        round_to_minute("event_time").alias("rmin"))
+               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+    m_inside = (_with_day(minutes, "fmin").join(m_days, ["symbol", "day"])
                 .where((F.col("fmin") > F.col("lo")) & (F.col("fmin") < F.col("hi")))
                 .select("request_id", "fmin", "rmin", "s", "n"))
     m_edges = (_edge_ticks(recent, mr, "minute")
@@ -244,8 +250,7 @@ def forecast_requests(spark, requests, ticks, markets, work: str | None = None):
                         F.explode(F.sequence(F.lit(1), F.col("periods"))).alias("step"))
                 .select("request_id", F.timestamp_micros(
                     F.unix_micros("last_ds") + F.col("step") * F.col("unit")).alias("ds")))
-        cps = M.trend_changepoints(s, "request_id")
-        models = keep(M.fit_models(M.design_rows(s, cps, "request_id"), "request_id"), "models")
+        models = keep(M.fit_models(s, "request_id"), "models")
         preds = keep(M.predict(models, grid, "request_id"), "predictions")
         statuses = models.select(F.col("request_id").cast("bigint").alias("request_id"),
                                  F.col("status").alias("fit_status"))
