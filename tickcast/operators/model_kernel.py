@@ -8,8 +8,8 @@ scaled to ``y / max|y|`` and ``t`` in ``[0, 1]``::
 with priors ``k, m ~ N(0, 5^2)``, ``delta ~ Laplace(0, 0.05)``,
 ``beta ~ N(0, 10^2)`` and ``sigma ~ HalfNormal(0.5)``.  The fit is the
 posterior mode, found by alternating a penalised least-squares solve (ridge
-on ``k, m, beta``; the Laplace term as iteratively reweighted ridge) with
-the closed-form update of ``sigma``.  Design columns are built by Spark; this
+on ``k, m, beta``; the Laplace term by an exact active-set solve after a
+short reweighted warm start) with the closed-form update of ``sigma``.  Design columns are built by Spark; this
 module only solves one key's small system (at most ~720 x 57).
 """
 
@@ -31,7 +31,8 @@ SIGMA_PRIOR = 0.5
 # Noise floor in scaled units: keeps the priors effective when a short series
 # has more columns than rows and would otherwise be interpolated exactly.
 SIGMA_FLOOR = 1e-3
-ROUNDS = 60
+WARM_ROUNDS = 8
+ROUNDS = 50
 # Share of the series held out to measure how errors grow past its end.
 HOLDOUT_SHARE = 0.2
 MAX_HOLDOUT = 24
@@ -49,26 +50,72 @@ def _sigma_mode(rss: float, n: int) -> float:
     return float(np.sqrt(max(s2, 0.0)))
 
 
+def _active_set(XtX, Xty, w, sigma, ridge, n_cp):
+    """Exact minimiser, for fixed sigma, of
+    ``|y - Xw|^2 / 2 + sigma^2 (sum ridge_i w_i^2 / 2 + sum |delta_j| / b)``.
+
+    On a fixed sign pattern of the changepoint block the objective is smooth,
+    so one linear solve gives its optimum; changepoints whose sign flips are
+    dropped, and zero ones that violate the optimality condition
+    ``|x_j' r| <= sigma^2 / b`` are added, until the pattern is stable.
+    """
+    p = len(w)
+    cp = np.arange(2, 2 + n_cp)
+    thresh = sigma ** 2 / CHANGEPOINT_PRIOR
+    sign = np.zeros(p)
+    sign[cp] = np.sign(w[cp]) * (np.abs(w[cp]) > 1e-12)
+    for _ in range(4 * n_cp + 10):
+        keep = np.ones(p, dtype=bool)
+        keep[cp] = sign[cp] != 0
+        idx = np.flatnonzero(keep)
+        A = XtX[np.ix_(idx, idx)] + sigma ** 2 * np.diag(ridge[idx])
+        rhs = Xty[idx] - thresh * sign[idx]
+        w_new = np.zeros(p)
+        w_new[idx] = np.linalg.solve(A, rhs)
+        flipped = cp[(sign[cp] != 0) & (np.sign(w_new[cp]) != sign[cp])]
+        if len(flipped):
+            sign[flipped[0]] = 0.0
+            continue
+        grad = Xty - XtX @ w_new
+        off = cp[sign[cp] == 0]
+        viol = off[np.abs(grad[off]) > thresh * (1 + 1e-9)]
+        if len(viol):
+            j = viol[np.argmax(np.abs(grad[viol]))]
+            sign[j] = np.sign(grad[j])
+            continue
+        return w_new
+    return w_new
+
+
 def _solve(XtX, Xty, X, ys, base_prec, n_cp):
-    """Posterior mode by alternating penalised solves and sigma updates."""
+    """Posterior mode: a short reweighted warm start, then exact active-set
+    solves alternating with the closed-form sigma update."""
     n = len(ys)
     sigma = max(float(np.std(ys)), SIGMA_FLOOR)
     prec = base_prec.copy()
     w = np.zeros(X.shape[1])
+    for _ in range(WARM_ROUNDS):
+        w = np.linalg.solve(XtX + sigma ** 2 * np.diag(prec), Xty)
+        sigma = max(_sigma_mode(float(np.sum((ys - X @ w) ** 2)), n), SIGMA_FLOOR)
+        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR * (np.abs(w[2:2 + n_cp]) + _EPS))
+    ridge = base_prec.copy()
+    ridge[2:2 + n_cp] = 0.0
     for _ in range(ROUNDS):
-        w_new = np.linalg.solve(XtX + sigma ** 2 * np.diag(prec), Xty)
-        rss = float(np.sum((ys - X @ w_new) ** 2))
-        sigma = max(_sigma_mode(rss, n), SIGMA_FLOOR)
-        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR * (np.abs(w_new[2:2 + n_cp]) + _EPS))
-        done = np.max(np.abs(w_new - w)) < 1e-10
-        w = w_new
+        w = _active_set(XtX, Xty, w, sigma, ridge, n_cp)
+        new_sigma = max(_sigma_mode(float(np.sum((ys - X @ w) ** 2)), n), SIGMA_FLOOR)
+        done = abs(new_sigma - sigma) <= 1e-10 * sigma
+        sigma = new_sigma
         if done:
             break
-    A = XtX + sigma ** 2 * np.diag(prec)
+    # Effective degrees of freedom of the fit (trace of the hat matrix on the
+    # active columns), so the noise scale of the band is not shrunk by what
+    # the fit absorbed.
+    active = np.ones(len(w), dtype=bool)
+    active[2:2 + n_cp] = w[2:2 + n_cp] != 0
+    idx = np.flatnonzero(active)
+    A = XtX[np.ix_(idx, idx)] + sigma ** 2 * np.diag(ridge[idx])
+    dof = float(np.trace(np.linalg.solve(A, XtX[np.ix_(idx, idx)])))
     rss = float(np.sum((ys - X @ w) ** 2))
-    # Effective degrees of freedom of the penalised fit (trace of the hat matrix),
-    # so the noise scale of the band is not shrunk by what the fit absorbed.
-    dof = float(np.trace(np.linalg.solve(A, XtX)))
     sigma_band = max(np.sqrt(rss / max(n - dof, 1.0)), sigma)
     return w, sigma, sigma_band
 
