@@ -103,7 +103,7 @@ def _solve(XtX, Xty, X, ys, base_prec, n_cp):
     for _ in range(ROUNDS):
         w = _active_set(XtX, Xty, w, sigma, ridge, n_cp)
         new_sigma = max(_sigma_mode(float(np.sum((ys - X @ w) ** 2)), n), SIGMA_FLOOR)
-        done = abs(new_sigma - sigma) <= 1e-10 * sigma
+        done = abs(new_sigma - sigma) <= 1e-8 * sigma
         sigma = new_sigma
         if done:
             break
