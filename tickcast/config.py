@@ -58,3 +58,13 @@ def resolve_as_of(spark, as_of=None) -> int | None:
         as_of = as_of.replace(tzinfo=timezone.utc)
     delta = as_of - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def as_of_datetime(spark, as_of=None, shift_hours: float = 0.0) -> datetime:
+    """The reporting instant (plus a shift) as a UTC datetime; "now" reads the clock once."""
+    from datetime import timedelta
+
+    micros = resolve_as_of(spark, as_of)
+    base = (datetime.now(timezone.utc) if micros is None
+            else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros))
+    return base + timedelta(hours=shift_hours)

@@ -50,9 +50,15 @@ def tick_range_scan(ticks: DataFrame, spark=None, as_of=None,
 
 
 def hourly_series(ticks: DataFrame, markets: DataFrame, spark=None, as_of=None,
-                  days: float = config.HOURLY_DAYS) -> DataFrame:
-    """Mean price per UTC hour for tracked symbols over the last ``days``; gaps stay open."""
+                  days: float = config.HOURLY_DAYS, exclusive_end: bool = False) -> DataFrame:
+    """Mean price per UTC hour for tracked symbols over the last ``days``; gaps stay open.
+
+    With ``exclusive_end`` only ticks strictly before ``as_of`` count (a
+    training cut-off); otherwise there is no upper bound.
+    """
     window = _tracked_ticks(_trailing(ticks, spark, as_of, days=days), markets)
+    if exclusive_end:
+        window = window.where(F.col("event_time") < shifted(spark, as_of))
     return (window.groupBy("symbol", floor_time("event_time", "hour").alias("ds"))
             .agg(exact_mean("price").alias("y")))
 

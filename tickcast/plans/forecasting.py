@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast import config
+from tickcast.config import as_of_datetime
 from tickcast.functions.aggs import mean_of_sums
 from tickcast.functions.numeric import to_price
 from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_to_minute, shifted
@@ -383,14 +384,10 @@ def forecast_backtest(spark, ticks, markets, as_of=None, holdout_hours: float =
     Per forecast symbol: steps with an actual, mean absolute % error (zero
     actuals skipped) and the % of actuals inside the band.
     """
-    cutoff = shifted(spark, as_of, hours=-holdout_hours)
-    before = ticks.where(F.col("event_time") < cutoff)
+    cutoff_at = as_of_datetime(spark, as_of, shift_hours=-holdout_hours)
+    cutoff = as_of_col(spark, cutoff_at)
     tracked = S.tracked_symbols(markets)
-    window = before.where(F.col("event_time") >= shifted(
-        spark, as_of, hours=-holdout_hours, days=-config.HOURLY_DAYS))
-    series = (window.join(tracked, "symbol", "left_semi")
-              .groupBy("symbol", floor_time("event_time", "hour").alias("ds"))
-              .agg((F.sum("price").cast("double") / F.count("price")).alias("y")))
+    series = S.hourly_series(ticks, markets, spark, cutoff_at, exclusive_end=True)
     counts = series.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
     series = (series.join(counts.where(F.col("n") >= config.REQUIRED_HOURLY_POINTS), "symbol",
                           "left_semi")
