@@ -121,3 +121,15 @@ def test_bounded_dedup_keeps_one_row_per_key(spark, tmp_path):
     got = spark.sql("SELECT symbol, event_time FROM bounded")
     exact = SI.stream_dedup_job(spark, d, str(tmp_path / "exact"))
     assert got.count() == got.distinct().count() == exact.count()
+
+
+def test_update_log_snapshot_keeps_the_view(spark, tmp_path):
+    src = sf_dir("sf0.01")
+    store = str(tmp_path / "vol")
+    view = SV.stream_hourly_volatility_job(spark, src, store)
+    key = ["symbol", "hour"]
+    before = sorted(view.collect())
+    SV.snapshot_update_log(spark, f"{store}/log", key, str(tmp_path / "snap"))
+    after = SV.read_update_log(spark, [str(tmp_path / "snap"), f"{store}/log"], key)
+    assert sorted(after.collect()) == before
+    assert sorted(SV.read_update_log(spark, str(tmp_path / "snap"), key).collect()) == before

@@ -44,12 +44,32 @@ def start_update_log(state: DataFrame, log_dir: str, checkpoint: str, trigger: d
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def read_update_log(spark: SparkSession, log_dir: str, key: list[str]) -> DataFrame:
-    """The view: per key, the row of the newest batch (replayed batches repeat identical rows)."""
-    log = spark.read.parquet(log_dir)
+def _newest(log: DataFrame, key: list[str], keep_epoch: bool) -> DataFrame:
     values = [c for c in log.columns if c not in key + ["epoch"]]
-    newest = F.max_by(F.struct(*values), F.col("epoch")).alias("v")
-    return log.groupBy(*key).agg(newest).select(*key, *[F.col(f"v.{c}") for c in values])
+    newest = F.max_by(F.struct(*values, "epoch"), F.col("epoch")).alias("v")
+    out = [F.col(f"v.{c}") for c in values] + ([F.col("v.epoch")] if keep_epoch else [])
+    return log.groupBy(*key).agg(newest).select(*key, *out)
+
+
+def read_update_log(spark: SparkSession, log_dirs, key: list[str]) -> DataFrame:
+    """The view: per key, the row of the newest batch (replayed batches repeat identical rows).
+
+    ``log_dirs`` is one folder or a list, e.g. a snapshot plus the log that
+    continued after it.
+    """
+    dirs = [log_dirs] if isinstance(log_dirs, str) else list(log_dirs)
+    return _newest(spark.read.parquet(*dirs), key, keep_epoch=False)
+
+
+def snapshot_update_log(spark: SparkSession, log_dirs, key: list[str], target_dir: str) -> None:
+    """Write the newest row per key, with its batch number, as a compact snapshot.
+
+    Reading ``[target_dir, <log folder>]`` afterwards gives the same view
+    while scanning one row per key plus the batches appended since.
+    """
+    dirs = [log_dirs] if isinstance(log_dirs, str) else list(log_dirs)
+    (_newest(spark.read.parquet(*dirs), key, keep_epoch=True)
+     .write.mode("errorifexists").parquet(target_dir))
 
 
 def _maintain(spark, state, key, store_dir, kind):
