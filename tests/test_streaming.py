@@ -133,3 +133,13 @@ def test_update_log_snapshot_keeps_the_view(spark, tmp_path):
     after = SV.read_update_log(spark, [str(tmp_path / "snap"), f"{store}/log"], key)
     assert sorted(after.collect()) == before
     assert sorted(SV.read_update_log(spark, str(tmp_path / "snap"), key).collect()) == before
+
+
+def test_market_reports_accept_the_live_latest_tick_view(spark, tmp_path):
+    from tickcast.plans import reports as R
+    from tickcast.sources.tables import Tables
+    src = sf_dir("sf0.01")
+    t = Tables(spark, src)
+    live = SV.stream_latest_tick_job(spark, src, str(tmp_path / "latest"))
+    for report in (R.market_sentiment, R.market_dashboard, R.top_movers):
+        assert report(live, t.coin_forecasts).collect() == report(t.coin_ticks, t.coin_forecasts).collect()
