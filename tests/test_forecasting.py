@@ -197,3 +197,14 @@ def test_request_points_match_brute_force(spark, tmp_path):
     docs = FC.forecast_symbol_job(spark, d, store_dir=str(tmp_path))
     got = {r.request_id: r.available_points for r in docs.collect()}
     assert got == want
+
+
+def test_requests_without_any_supported_symbol(spark):
+    # made-up requests naming no tracked symbol
+    reqs = spark.createDataFrame([(1, AS_OF, "nope", None, None, None, None),
+                                  (2, AS_OF, None, None, None, "minute", None)], FORECAST_REQUESTS)
+    ticks = _hourly_ticks(spark, "AAAUSDT", 30)
+    docs, forecasts = FC.forecast_requests(spark, reqs, ticks, _markets(spark, ["AAAUSDT"]))
+    rows = {r.request_id: r for r in docs.collect()}
+    assert {r.status for r in rows.values()} == {"unsupported"} and forecasts is None
+    assert rows[2].period_unit == "minute" and rows[1].forecast is None

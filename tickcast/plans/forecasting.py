@@ -270,7 +270,9 @@ def forecast_requests(spark, requests, ticks, markets, work: str | None = None):
             F.col("yhat_upper").alias("upper_bound")))).alias("steps")))
         r = r.join(steps, "request_id", "left")
     else:
-        r = r.withColumn("steps", F.lit(None))
+        r = r.withColumn("steps", F.lit(None).cast(
+            "array<struct<ds:timestamp,time:string,predicted_price:double,"
+            "lower_bound:double,upper_bound:double>>"))
     doc = F.transform(F.coalesce("steps", F.array()), lambda x: F.struct(
         x["time"].alias("time"), x["predicted_price"].alias("predicted_price"),
         x["lower_bound"].alias("lower_bound"), x["upper_bound"].alias("upper_bound")))
