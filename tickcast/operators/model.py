@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +101,9 @@ def trend_changepoints(series: DataFrame, key: str = "symbol") -> DataFrame:
 
     base = F.floor((F.col("i") * F.col("S")).cast("decimal(20,0)")
                    / (F.col("m") - 1).cast("decimal(20,0)")).cast("bigint")
-    hit = lambda j: (j >= 1) & (j <= F.col("S")) & (index_of(j) == F.col("i"))
+    def hit(j):
+        return (j >= 1) & (j <= F.col("S")) & (index_of(j) == F.col("i"))
+
     j = F.when(hit(base), base).when(hit(base + 1), base + 1)
     span = (F.unix_micros("last_ds") - F.unix_micros("first_ds")).cast("double")
     return (rows.withColumn("j", j).where(F.col("j").isNotNull())
@@ -112,7 +113,11 @@ def trend_changepoints(series: DataFrame, key: str = "symbol") -> DataFrame:
 
 
 def design_rows(series: DataFrame, changepoints: DataFrame, key: str = "symbol") -> DataFrame:
-    """Scaled training rows: ``key, ds, y, t, hinge, features`` plus the key's scaling."""
+    """Scaled training rows: ``key, ds, y, t, hinge, features`` plus the key's scaling.
+
+    The input of the SQL table function; the grouped fit builds the same
+    columns itself from ``(key, ds, y)``.
+    """
     w = Window.partitionBy(key)
     scaled = series.select(key, "ds", "y", F.unix_micros(F.min("ds").over(w)).alias("first_us"),
                            (F.unix_micros(F.max("ds").over(w))

@@ -17,7 +17,7 @@ from tickcast import config
 from tickcast.config import as_of_datetime
 from tickcast.functions.aggs import mean_of_sums
 from tickcast.functions.numeric import to_price
-from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_to_minute, shifted
+from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_to_minute
 from tickcast.operators import model as M
 from tickcast.operators import series as S
 from tickcast.session import materialize, new_run_dir
