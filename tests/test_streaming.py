@@ -143,3 +143,18 @@ def test_market_reports_accept_the_live_latest_tick_view(spark, tmp_path):
     live = SV.stream_latest_tick_job(spark, src, str(tmp_path / "latest"))
     for report in (R.market_sentiment, R.market_dashboard, R.top_movers):
         assert report(live, t.coin_forecasts).collect() == report(t.coin_ticks, t.coin_forecasts).collect()
+
+
+def test_replayed_micro_batch_keeps_one_quarantine(spark, tmp_path):
+    from tickcast.plans.ingest import ingest_frames, open_tick_table
+    from tickcast.sources.tables import Tables
+    d = sf_dir("sf0.01")
+    t = Tables(spark, d)
+    table = open_tick_table(spark, d, str(tmp_path / "s"))
+    rejects = str(tmp_path / "rejects")
+    first = ingest_frames(t.ticker_frames, t.markets, table, rejects, batch_name="epoch-0").count()
+    # The same micro-batch again, as after a failure: nothing new, one quarantine.
+    again = ingest_frames(t.ticker_frames, t.markets, table, rejects, batch_name="epoch-0").count()
+    assert first > 0 and again == 0
+    q = spark.read.parquet(rejects)
+    assert q.count() == q.select("frame_id", "position").distinct().count() > 0
