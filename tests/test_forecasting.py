@@ -208,3 +208,15 @@ def test_requests_without_any_supported_symbol(spark):
     rows = {r.request_id: r for r in docs.collect()}
     assert {r.status for r in rows.values()} == {"unsupported"} and forecasts is None
     assert rows[2].period_unit == "minute" and rows[1].forecast is None
+
+
+def test_sql_views_of_stored_tables(spark):
+    from tickcast.plans import reports as R
+    d = sf_dir("sf0.01")
+    sql_api.register(spark, d)
+    got = spark.sql("SELECT symbol, count(*) AS n FROM actuals_with_forecasts "
+                    "WHERE data_type = 'forecast' GROUP BY symbol").collect()
+    view = R.actuals_with_forecasts_job(spark, d).where("data_type = 'forecast'")
+    assert sorted(got) == sorted(view.groupBy("symbol").count().toDF("symbol", "n").collect())
+    assert spark.sql("SELECT count(*) FROM coin_ticks").first()[0] == spark.read.parquet(
+        f"{d}/coin_ticks.parquet").count()

@@ -6,7 +6,9 @@
   series (design columns included) followed by its 24 future grid rows;
 * ``forecast_series(TABLE(...) PARTITION BY symbol)`` - a table function that
   fits one partition's history and returns its forecast with the 80% band;
-* ``forecast_batch_report`` - a view of the batch forecast report.
+* ``forecast_batch_report`` - a view of the batch forecast report;
+* ``markets``, ``coin_ticks``, ``coin_forecasts`` and the combined timeline
+  ``actuals_with_forecasts``, for reports written directly in Spark SQL.
 
 Reading any of them writes nothing.  A single-symbol forecast from SQL::
 
@@ -29,7 +31,7 @@ from tickcast.operators import model as M
 from tickcast.operators import model_kernel
 from tickcast.operators import series as S
 from tickcast.plans.forecasting import batch_models, batch_report
-from tickcast.plans.reports import DEFAULT_SYMBOL
+from tickcast.plans.reports import DEFAULT_SYMBOL, actuals_with_forecasts
 from tickcast.session import ship_package
 from tickcast.sources.tables import Tables
 
@@ -99,6 +101,10 @@ def register(spark: SparkSession, tables_dir: str, as_of=None) -> None:
     """Register the SQL views and the table function for the tables of ``tables_dir``."""
     ship_package(spark)
     t = Tables(spark, tables_dir)
+    for name in ("markets", "coin_ticks", "coin_forecasts"):
+        getattr(t, name).createOrReplaceTempView(name)
+    actuals_with_forecasts(t.coin_ticks, t.coin_forecasts).createOrReplaceTempView(
+        "actuals_with_forecasts")
     forecast_input(t.coin_ticks, t.markets, spark, as_of).createOrReplaceTempView("forecast_input")
     spark.udtf.register(UDTF_NAME, ForecastSeries)
     plan, _, models, _ = batch_models(t.coin_ticks, t.markets, spark, as_of)
