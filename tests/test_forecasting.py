@@ -171,15 +171,22 @@ def test_documents_nest_runs(spark):
             assert (s.predicted_price == r.yhat) or (math.isnan(s.predicted_price) and math.isnan(r.yhat))
 
 
-def test_request_points_match_brute_force(spark, tmp_path):
-    import duckdb
-    d = sf_dir("sf0.01")
-    con = duckdb.connect()
-    ticks = con.execute(f"SELECT symbol, epoch_us(event_time) FROM '{d}/coin_ticks.parquet'").fetchall()
-    tracked = {r[0] for r in con.execute(
-        f"SELECT symbol FROM '{d}/markets.parquet' WHERE tracked").fetchall()}
-    reqs = con.execute(f"SELECT request_id, epoch_us(requested_at), symbol, days, granularity, hours "
-                       f"FROM '{d}/forecast_requests.parquet'").fetchall()
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_request_points_match_brute_force(spark, tmp_path, data):
+    import pandas as pd
+    d = sf_dir(data)
+
+    def micros(col):
+        return (col.dt.tz_convert("UTC") - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(microseconds=1)
+
+    tk = pd.read_parquet(f"{d}/coin_ticks.parquet")
+    ticks = list(zip(tk.symbol, micros(tk.event_time)))
+    mk = pd.read_parquet(f"{d}/markets.parquet")
+    tracked = set(mk[mk.tracked].symbol)
+    rq = pd.read_parquet(f"{d}/forecast_requests.parquet")
+    rq = rq.astype(object).where(rq.notna(), None)
+    reqs = list(zip(rq.request_id, micros(pd.to_datetime(rq.requested_at, utc=True)), rq.symbol,
+                    rq.days, rq.granularity, rq.hours))
     want = {}
     for rid, now, sym, days, gran, hours in reqs:
         if sym not in tracked:
