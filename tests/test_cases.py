@@ -190,3 +190,25 @@ def test_grid_starts_after_last_bucket(spark):
     plan, series = S.planned_series(ticks(spark, rows), m, None, AS_OF)
     first = S.future_grid(series).orderBy("step").first()
     assert first.ds == AS_OF - timedelta(hours=2)
+
+
+def test_tick_table_conform_reports_each_broken_row_once(spark):
+    from tickcast.plans.tables_jobs import tick_table_conform
+    t0 = AS_OF - timedelta(hours=1)
+    # made-up stored rows, deliberately breaking the table rules
+    rows = [("OKUSDT", t0, Decimal("1")),
+            (None, t0, Decimal("1")),
+            ("", t0, Decimal("1")),
+            ("A" * 17, t0, Decimal("1")),
+            ("NOTIMEUSDT", None, Decimal("1")),
+            ("NOPRICEUSDT", t0, None),
+            ("DUPUSDT", t0, Decimal("1")),
+            ("DUPUSDT", t0, Decimal("2")),
+            (None, None, None)]
+    full = [(s, e, p, None, None, None, None, None, None) for s, e, p in rows]
+    bad = tick_table_conform(spark.createDataFrame(full, COIN_TICKS)).collect()
+    reasons = sorted(("<null>" if r.symbol is None else r.symbol, r.reason.split()[0]) for r in bad)
+    assert reasons == sorted([("<null>", "symbol"), ("", "symbol"), ("A" * 17, "symbol"),
+                              ("NOTIMEUSDT", "event_time"), ("NOPRICEUSDT", "price"),
+                              ("DUPUSDT", "duplicate"), ("DUPUSDT", "duplicate"),
+                              ("<null>", "symbol")])
