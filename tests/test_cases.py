@@ -212,3 +212,21 @@ def test_tick_table_conform_reports_each_broken_row_once(spark):
                               ("NOTIMEUSDT", "event_time"), ("NOPRICEUSDT", "price"),
                               ("DUPUSDT", "duplicate"), ("DUPUSDT", "duplicate"),
                               ("<null>", "symbol")])
+
+
+def test_forecast_runs_conform_flags_invalid_rows(spark):
+    from tickcast.plans.tables_jobs import conform_runs
+    from tickcast.sources.tables import FORECAST_RUNS
+    ds = AS_OF + timedelta(hours=1)
+    # made-up model output, deliberately invalid in several ways
+    rows = [(1, "OKUSDT", ds, 1.123456789, 1.0, float("inf"), AS_OF, "hour"),
+            (2, None, ds, 1.0, 1.0, 1.0, AS_OF, "hour"),
+            (3, "", ds, 1.0, 1.0, 1.0, AS_OF, "hour"),
+            (4, "A" * 17, ds, 1.0, 1.0, 1.0, AS_OF, "hour"),
+            (5, "NANUSDT", ds, float("nan"), 1.0, 1.0, AS_OF, "hour"),
+            (5, "NANUSDT", ds, float("nan"), 1.0, 1.0, AS_OF, "hour")]
+    out = {r.run_id: r for r in conform_runs(spark.createDataFrame(rows, FORECAST_RUNS)).collect()}
+    assert len(out) == 5
+    assert out[1].valid and out[1].predicted_price == Decimal("1.12345679") and out[1].upper_bound is None
+    assert [out[i].valid for i in (2, 3, 4, 5)] == [False] * 4
+    assert out[5].predicted_price is None
