@@ -227,3 +227,17 @@ def test_sql_views_of_stored_tables(spark):
     assert sorted(got) == sorted(view.groupBy("symbol").count().toDF("symbol", "n").collect())
     assert spark.sql("SELECT count(*) FROM coin_ticks").first()[0] == spark.read.parquet(
         f"{d}/coin_ticks.parquet").count()
+
+
+def test_upsert_null_created_at_is_oldest(spark):
+    t = datetime(2030, 7, 6, 1)
+    # made-up stored row without a write time, and an older-looking run
+    stored = spark.createDataFrame([(5, "AAAUSDT", t, 1, None, None, None)],
+                                   "id long, symbol string, forecast_time timestamp, "
+                                   "predicted_price int, lower_bound int, upper_bound int, "
+                                   "created_at timestamp").select(
+        *[F.col(f.name).cast(f.dataType) for f in COIN_FORECASTS.fields])
+    runs = spark.createDataFrame([(1, "AAAUSDT", t, 3.0, 2.0, 4.0, datetime(2000, 1, 1), "hour")],
+                                 FORECAST_RUNS)
+    row = TJ.forecast_upsert(stored, runs).first()
+    assert (row.id, float(row.predicted_price), row.created_at) == (5, 3.0, datetime(2000, 1, 1))
