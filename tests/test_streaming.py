@@ -78,7 +78,8 @@ def test_stream_views_do_not_depend_on_batches(spark, tmp_path):
     ticks.repartitionByRange(6, "ingest_ts").write.parquet(str(root / "coin_ticks.parquet"))
     spark.read.parquet(f"{src}/markets.parquet").write.parquet(str(root / "markets.parquet"))
     for job, key in ((SV.stream_hourly_volatility_job, ["symbol", "hour"]),
-                     (SV.stream_latest_tick_job, ["symbol"])):
+                     (SV.stream_latest_tick_job, ["symbol"]),
+                     (SV.stream_minute_series_job, ["symbol", "ds"])):
         whole = job(spark, src).orderBy(*key).collect()
         parts = job(spark, str(root), max_files_per_trigger=1).orderBy(*key).collect()
         assert len(whole) == len(parts)
