@@ -55,3 +55,20 @@ def test_minute_eligibility_uses_the_fallback_series(spark):
         n = floors.get(s, 0)
         want = n if n >= 10 else nearest.get(s, 0)
         assert (el[s].required_points, el[s].available_points, el[s].eligible) == (10, want, want >= 10)
+
+
+def test_tick_range_scan_chosen_symbols_and_lookback(spark):
+    syms = ["ZORQUSDT", "KOBAUSDT", "zorqusdt"]
+    df = SJ.tick_range_scan_job(spark, sf_dir("sf0.01"), days=2, symbols=syms)
+    t = _load("coin_ticks")
+    w = t[t.symbol.isin(syms) & (t.event_time >= AS_OF - pd.Timedelta(days=2))]
+    want = sorted(zip(w.symbol, w.event_time.dt.tz_convert(None)))
+    got = [(r.symbol, pd.Timestamp(r.event_time)) for r in df.collect()]
+    assert got == want and got
+
+
+def test_chart_series_rejects_unknown_options(spark):
+    with pytest.raises(ValueError):
+        R.chart_series_job(spark, sf_dir("sf0.01"), grain="week")
+    with pytest.raises(ValueError):
+        R.chart_series_job(spark, sf_dir("sf0.01"), metrics=("volume",))
