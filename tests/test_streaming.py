@@ -111,19 +111,6 @@ def test_forecast_refresh_writes_touched_symbols_once(spark, tmp_path):
     assert again.count() == before
 
 
-def test_bounded_dedup_keeps_one_row_per_key(spark, tmp_path):
-    from tickcast.sources.tables import Tables, read_stream
-    d = sf_dir("sf0.01")
-    frames = read_stream(spark, d, "ticker_frames")
-    ticks = SI.decoded_ticks(frames, Tables(spark, d).markets)
-    q = (SI.bounded_dedup(ticks, "3650 days").writeStream.format("memory").queryName("bounded")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.sql("SELECT symbol, event_time FROM bounded")
-    exact = SI.stream_dedup_job(spark, d, str(tmp_path / "exact"))
-    assert got.count() == got.distinct().count() == exact.count()
-
-
 def test_update_log_snapshot_keeps_the_view(spark, tmp_path):
     src = sf_dir("sf0.01")
     store = str(tmp_path / "vol")

@@ -3,7 +3,8 @@
 Stored prices are ``decimal(38,8)``.  Spark keeps at most 38 digits, so
 subtracting or dividing two ``(38,8)`` values silently drops scale and a
 move from 0.00001231 to 0.00001234 would come out as 0%.  Narrowing to
-``(18,8)`` first keeps every decimal for prices below 10^10.
+``(18,8)`` first keeps every decimal for prices below 10^10; larger prices,
+whose last decimals do not matter to a ratio, are divided as doubles.
 """
 
 from __future__ import annotations
@@ -28,14 +29,26 @@ def exact_diff(a, b) -> Column:
     return _c(a).cast("decimal(37,8)") - _c(b).cast("decimal(37,8)")
 
 
+def _percent(part, base) -> tuple[Column, Column]:
+    """``part / base * 100`` exactly, null from 10^10 up, and as a double."""
+    return (F.try_divide(narrow(part) * F.lit(100), narrow(base)),
+            F.try_divide(_c(part).cast("double") * 100, _c(base).cast("double")))
+
+
+def percent_of(part, base) -> Column:
+    """``part / base * 100`` as a double; null when ``base`` is zero or either side is null."""
+    exact, wide = _percent(part, base)
+    return F.coalesce(exact.cast("double"), wide)
+
+
 def change_percent(new, base, places: int = 2) -> Column:
-    """``(new - base) / base * 100`` computed exactly, rounded half away from zero.
+    """``(new - base) / base * 100``, rounded half away from zero, as decimal(38, places).
 
-    Null when ``base`` is zero or either side is null.  Returns decimal(38, places).
+    Null when ``base`` is zero or either side is null.
     """
-    diff = (narrow(new) - narrow(base)) * F.lit(100)
-    ratio = F.try_divide(diff, narrow(base))
-    return F.round(ratio, places).cast(f"decimal(38,{places})")
+    kind = f"decimal(38,{places})"
+    exact, wide = _percent(exact_diff(new, base), base)
+    return F.coalesce(F.round(exact, places).cast(kind), F.round(wide, places).try_cast(kind))
 
 
 def exact_abs_diff(a, b) -> Column:

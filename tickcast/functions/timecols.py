@@ -60,6 +60,9 @@ def micros_between(a, b) -> Column:
 def iso_text(col) -> Column:
     """ISO-8601 text without zone, like ``2030-07-06T01:00:00`` (UTC)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                            c.cast("timestamp_ntz")),
-                         "yyyy-MM-dd'T'HH:mm:ss")
+    # Counted from the epoch, so that clock changes of the session's zone play no part.
+    seconds = (F.unix_micros(c).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        zero, zero, zero, seconds)
+    return F.translate(F.substring(utc.cast("string"), 1, 19), " ", "T")

@@ -21,7 +21,7 @@ from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_t
 from tickcast.operators import model as M
 from tickcast.operators import series as S
 from tickcast.session import materialize, new_run_dir
-from tickcast.sources.store import ForecastTable
+from tickcast.sources.store import ForecastTable, new_batch_id
 from tickcast.sources.tables import Tables, table_path
 
 FORECAST_COLUMNS = ["symbol", "forecast_time", "predicted_price", "lower_bound", "upper_bound"]
@@ -121,10 +121,11 @@ def normalise_requests(requests: DataFrame, markets: DataFrame) -> DataFrame:
     days = F.coalesce("days", F.lit(config.HOURLY_DAYS))
     hours = F.when(F.col("hours").isNull() | (F.col("hours") == 0),
                    F.lit(config.MINUTE_HOURS)).otherwise(F.col("hours"))
-    lookback_us = F.when(mode == "minute", hours.cast("bigint") * 3_600_000_000).otherwise(
-        days.cast("bigint") * 86_400_000_000)
+    # A lookback of over a century reads all history; its exact length would overflow.
+    span = F.when(mode == "minute", hours.cast("bigint")).otherwise(days.cast("bigint") * 24)
+    lookback_us = F.least(span, F.lit(876_000)) * 3_600_000_000
     now_us = F.unix_micros("requested_at")
-    return (requests.join(F.broadcast(tracked), requests["symbol"] == tracked["_tracked"], "left")
+    return (requests.join(tracked, requests["symbol"] == tracked["_tracked"], "left")
             .select("request_id", "symbol", "requested_at", mode.alias("mode"),
                     days.cast("int").alias("days"),
                     F.coalesce("periods", F.lit(config.HOURLY_PERIODS)).cast("int").alias("periods"),
@@ -290,9 +291,10 @@ def forecast_symbol_job(spark, tables_dir, store_dir: str | None = None) -> Data
     """Serve every stored forecast request; successful forecasts are upserted."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or new_run_dir(spark, "requests")
+    run = f"{store_dir}/runs/{new_batch_id()}"
     docs, forecasts = forecast_requests(spark, t.forecast_requests, t.coin_ticks, t.markets,
-                                        work=f"{store_dir}/work")
-    docs.write.mode("errorifexists").parquet(f"{store_dir}/documents")
+                                        work=f"{run}/work")
+    docs.write.mode("errorifexists").parquet(f"{run}/documents")
     if forecasts is not None:
         table = open_forecast_table(spark, tables_dir, store_dir)
         rows = forecasts.select("symbol", F.col("ds").alias("forecast_time"),
@@ -302,7 +304,7 @@ def forecast_symbol_job(spark, tables_dir, store_dir: str | None = None) -> Data
                                 F.col("requested_at").alias("created_at"),
                                 F.col("request_id").alias("run_id"))
         table.append(rows.where(F.col("predicted_price").isNotNull()))
-    return spark.read.parquet(f"{store_dir}/documents")
+    return spark.read.parquet(f"{run}/documents")
 
 
 # Jobs ---------------------------------------------------------------------------------
@@ -347,9 +349,10 @@ def forecast_batch_job(spark, tables_dir, as_of=None, store_dir: str | None = No
     """Run the batch forecast and upsert it; returns the rows written."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or new_run_dir(spark, "batch")
+    run = f"{store_dir}/runs/{new_batch_id()}"
     table = open_forecast_table(spark, tables_dir, store_dir)
-    written, report = forecast_batch(spark, t.coin_ticks, t.markets, table, as_of, store_dir)
-    report.write.mode("errorifexists").parquet(f"{store_dir}/report")
+    written, report = forecast_batch(spark, t.coin_ticks, t.markets, table, as_of, run)
+    report.write.mode("errorifexists").parquet(f"{run}/report")
     return written
 
 

@@ -9,7 +9,7 @@ from tickcast import config
 from tickcast.functions.numeric import to_price
 from tickcast.functions.timecols import iso_text
 from tickcast.session import new_run_dir
-from tickcast.sources.store import ForecastTable, latest_wins
+from tickcast.sources.store import ForecastTable, latest_wins, new_batch_id
 from tickcast.sources.tables import Tables, table_path
 
 
@@ -111,6 +111,7 @@ def forecast_upsert_job(spark, tables_dir, store_dir: str | None = None) -> Data
     table = ForecastTable(spark, [table_path(tables_dir, "coin_forecasts")],
                           f"{store_dir}/coin_forecasts_log")
     runs = t.forecast_runs
-    quarantined_runs(runs).write.mode("errorifexists").parquet(f"{store_dir}/quarantine")
+    quarantined_runs(runs).write.mode("errorifexists").parquet(
+        f"{store_dir}/quarantine/{new_batch_id()}")
     table.append(upsert_candidates(runs))
     return table.read()
