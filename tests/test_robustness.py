@@ -1,5 +1,6 @@
 """One odd record, price or rerun must not harm its neighbours. All rows are made up."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tickcast.functions.numeric import change_percent
 from tickcast.functions.timecols import iso_text
-from tickcast.operators.frames import decode_columns, reject_reason
+from tickcast.operators.frames import decode_columns, frame_records, reject_reason
 from tickcast.plans.tables_jobs import forecast_upsert_job
-from tickcast.sources.store import FORECAST_LOG, ForecastTable
+from tickcast.sources.frames import frames_from_messages
+from tickcast.sources.store import FORECAST_LOG, ForecastTable, read_batches
+from tickcast.sources.tables import TICKER_FRAMES
+from tickcast.streaming.ingest import ARRIVAL_LOG, first_arrivals, start_frame_dedup
 
 
 def test_change_of_large_and_tiny_prices(spark):
@@ -58,3 +62,34 @@ def test_upsert_runs_twice_into_one_table(spark, tmp_path):
     again = forecast_upsert_job(spark, sf_dir("sf0.001"), store_dir=str(tmp_path))
     assert before == (again.count(), again.agg(
         F.sum(F.xxhash64(*again.columns).cast("decimal(38,0)"))).first())
+
+
+def test_repeated_key_spoils_neither_its_record_nor_its_frame(spark):
+    payloads = ['[{"s":"A","c":"1"}, {"s":"B","c":"1","c":"2","n":null}, 5, {"s":"C"}]',
+                '[{"s":"D","s":"E"}] tail', '[{"s":"F","s":"G"}, {"s"']
+    frames = spark.createDataFrame(list(enumerate(payloads)), "frame_id long, payload string")
+    got = {(r.frame_id, r.position, r.symbol, r.record.get("c"))
+           for r in frame_records(frames, keep=("frame_id",)).collect()}
+    assert got == {(0, 0, "A", "1"), (0, 1, "B", "2"), (0, 3, "C", None)}
+
+
+def test_equal_offsets_of_two_partitions_are_two_frames(spark):
+    messages = spark.createDataFrame(
+        [("[]", datetime(2030, 1, 1), 7, partition) for partition in (0, 1)],
+        "value string, timestamp timestamp, offset long, partition int")
+    assert frames_from_messages(messages).select("frame_id").distinct().count() == 2
+
+
+def test_first_arrival_wins_in_any_landing_order(spark, tmp_path):
+    ticker = {"E": 1900000000000, "s": "ABCUSDT", "p": "1", "P": "1", "h": "1", "l": "1", "v": "1"}
+    markets = spark.createDataFrame([("ABCUSDT", True)], "symbol string, tracked boolean")
+    land, log = str(tmp_path / "land"), str(tmp_path / "log")
+    for frame_id in (2, 1):
+        payload = json.dumps([{**ticker, "c": str(frame_id)}])
+        spark.createDataFrame([(frame_id, 0, datetime(2030, 1, frame_id), payload)],
+                              TICKER_FRAMES).write.mode("append").parquet(land)
+        stream = spark.readStream.schema(TICKER_FRAMES).parquet(land)
+        start_frame_dedup(stream, markets, log, str(tmp_path / "checkpoint"),
+                          {"availableNow": True}).awaitTermination()
+    rows = first_arrivals(read_batches(spark, log, ARRIVAL_LOG)).collect()
+    assert [(r.frame_id, float(r.price)) for r in rows] == [(1, 1.0)]

@@ -1,0 +1,3 @@
+-- Forecast rows written in the two hours before the reporting instant.
+SELECT symbol, forecast_time, predicted_price, lower_bound, upper_bound FROM coin_forecasts
+WHERE created_at BETWEEN TIMESTAMPTZ '2030-07-06 00:00:00+00' - INTERVAL 2 HOUR AND TIMESTAMPTZ '2030-07-06 00:00:00+00'

@@ -38,10 +38,16 @@ def frames_from_text(spark: SparkSession, path: str, stream: bool = False) -> Da
 def frames_from_messages(messages: DataFrame, value: str = "value", time: str = "timestamp",
                          sequence: str = "offset", connection: str = "partition") -> DataFrame:
     """Frames from a message source (for example Kafka's ``value``, ``timestamp``,
-    ``offset`` and ``partition`` columns); binary values are read as UTF-8."""
+    ``offset`` and ``partition`` columns); binary values are read as UTF-8.
+
+    Offsets repeat across partitions, so ``frame_id`` holds the partition above
+    the 48 bits of the offset; within a partition it grows with the offset.
+    """
     payload = F.col(value)
     if dict(messages.dtypes).get(value) == "binary":
         payload = payload.cast("string")
-    return _shape(messages.select(F.col(sequence).alias("frame_id"),
+    frame_id = F.shiftleft(F.col(connection).cast("long"), 48).bitwiseOR(
+        F.col(sequence).cast("long"))
+    return _shape(messages.select(frame_id.alias("frame_id"),
                                   F.col(connection).alias("conn_id"),
                                   F.col(time).alias("received_at"), payload.alias("payload")))

@@ -11,6 +11,7 @@ universe, so collecting it is cheap; the refit itself is one Spark job.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,17 @@ def _touched(batch: DataFrame, markets: DataFrame) -> DataFrame:
     return markets.join(symbols, "symbol", "left_semi")
 
 
-def start_refresh(spark: SparkSession, tick_stream: DataFrame, history: DataFrame,
-                  markets: DataFrame, table: ForecastTable, checkpoint: str, work: str,
+def start_refresh(spark: SparkSession, tick_stream: DataFrame,
+                  read_history: Callable[[], DataFrame], read_markets: Callable[[], DataFrame],
+                  table: ForecastTable, checkpoint: str, work: str,
                   priority_only: bool = False, as_of=None, trigger: dict | None = None):
-    """Start a refresh query for all touched tracked symbols, or only priority ones."""
+    """Start a refresh query for all touched tracked symbols, or only priority ones.
+
+    A DataFrame keeps the file list of the moment it was opened, so ticks and
+    markets are opened anew by ``read_history`` and ``read_markets`` each time.
+    """
     def handle(batch: DataFrame, epoch_id: int):
-        touched = _touched(batch, markets)
+        history, touched = read_history(), _touched(batch, read_markets())
         if priority_only:
             rows = rounded_forecasts(priority_forecast(spark, history, touched, as_of))
             table.append(log_rows(rows.where(F.col("predicted_price").isNotNull()),
@@ -53,8 +59,9 @@ def forecast_refresh_stream_job(spark, tables_dir, as_of=None,
     table = open_forecast_table(spark, tables_dir, store_dir)
     for priority in (False, True):
         name = "priority" if priority else "all"
-        q = start_refresh(spark, read_stream(spark, tables_dir, "coin_ticks"), t.coin_ticks,
-                          t.markets, table, f"{store_dir}/checkpoint-{name}",
+        q = start_refresh(spark, read_stream(spark, tables_dir, "coin_ticks"),
+                          lambda: t.coin_ticks, lambda: t.markets, table,
+                          f"{store_dir}/checkpoint-{name}",
                           f"{store_dir}/work-{name}", priority, as_of, {"availableNow": True})
         q.awaitTermination()
         if q.exception() is not None:
