@@ -13,6 +13,7 @@ from tickcast.plans.tables_jobs import forecast_upsert_job
 from tickcast.sources.frames import frames_from_messages
 from tickcast.sources.store import FORECAST_LOG, ForecastTable, read_batches
 from tickcast.sources.tables import TICKER_FRAMES
+from tickcast.streaming import refresh
 from tickcast.streaming.ingest import ARRIVAL_LOG, first_arrivals, start_frame_dedup
 
 
@@ -93,3 +94,28 @@ def test_first_arrival_wins_in_any_landing_order(spark, tmp_path):
                           {"availableNow": True}).awaitTermination()
     rows = first_arrivals(read_batches(spark, log, ARRIVAL_LOG)).collect()
     assert [(r.frame_id, float(r.price)) for r in rows] == [(1, 1.0)]
+
+
+def test_each_refresh_reads_the_ticks_stored_by_then(spark, tmp_path, monkeypatch):
+    land, seen = str(tmp_path / "ticks"), []
+    monkeypatch.setattr(refresh, "forecast_batch",
+                        lambda spark, history, *rest: seen.append(history.count()))
+    markets = spark.createDataFrame([("ABCUSDT", True)], "symbol string, tracked boolean")
+
+    def land_tick(day):
+        spark.createDataFrame([("ABCUSDT", datetime(2030, 1, day))],
+                              "symbol string, event_time timestamp").write.mode("append").parquet(land)
+
+    land_tick(1)
+    schema = spark.read.parquet(land).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+    query = refresh.start_refresh(
+        spark, stream, lambda: spark.read.schema(schema).parquet(land), lambda: markets, None,
+        str(tmp_path / "checkpoint"), str(tmp_path / "work"), trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land_tick(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert seen[0] == 1 and seen[-1] == 2
