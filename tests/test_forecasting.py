@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tickcast.operators import series as S
 from tickcast.plans import forecasting as FC
 from tickcast.plans import sql_api
 from tickcast.plans import tables_jobs as TJ
@@ -241,3 +242,48 @@ def test_upsert_null_created_at_is_oldest(spark):
                                  FORECAST_RUNS)
     row = TJ.forecast_upsert(stored, runs).first()
     assert (row.id, float(row.predicted_price), row.created_at) == (5, 3.0, datetime(2000, 1, 1))
+
+
+def test_backtest_of_known_series(spark):
+    # made-up ticks: a constant price, a repeating one, and one that starts too late
+    constant = _hourly_ticks(spark, "AAAUSDT", 72).withColumn(
+        "price", F.lit("0.1").cast(COIN_TICKS["price"].dataType))
+    ticks = (constant.unionByName(_hourly_ticks(spark, "BBBUSDT", 72))
+             .unionByName(_hourly_ticks(spark, "CCCUSDT", 40)))
+    markets = _markets(spark, ["AAAUSDT", "BBBUSDT", "CCCUSDT", "DDDUSDT"])
+    got = {r.symbol: r for r in FC.forecast_backtest(spark, ticks, markets, AS_OF).collect()}
+    assert got.keys() == {"AAAUSDT", "BBBUSDT"}
+    assert [r.points for r in got.values()] == [24, 24]
+    assert got["AAAUSDT"].mape == pytest.approx(0, abs=1e-9)
+    assert 0 < got["BBBUSDT"].mape < 10 and 50 <= got["BBBUSDT"].coverage_percent <= 100
+
+
+def test_priority_refresh_leaves_other_symbols_alone(spark, tmp_path):
+    # made-up ticks: only AAA is tracked, a priority and long enough
+    ticks = _hourly_ticks(spark, "AAAUSDT", 30)
+    for symbol, hours in (("BBBUSDT", 30), ("CCCUSDT", 9), ("DDDUSDT", 30)):
+        ticks = ticks.unionByName(_hourly_ticks(spark, symbol, hours))
+    markets = (_markets(spark, ["AAAUSDT", "BBBUSDT", "CCCUSDT", "DDDUSDT"])
+               .withColumn("priority", F.col("symbol") != "BBBUSDT")
+               .withColumn("tracked", F.col("symbol") != "DDDUSDT"))
+    rows = FC.priority_forecast(spark, ticks, markets, AS_OF).collect()
+    assert sorted((r.symbol, r.ds) for r in rows) == [
+        ("AAAUSDT", AS_OF + timedelta(hours=h)) for h in range(24)]
+
+    d = sf_dir("sf0.01")
+    before = FC.open_forecast_table(spark, d, str(tmp_path)).read()
+    old = {(r.symbol, r.forecast_time): r for r in before.collect()}
+    written = {(r.symbol, r.forecast_time) for r in
+               FC.priority_forecast_job(spark, d, store_dir=str(tmp_path)).collect()}
+    new = {(r.symbol, r.forecast_time): r for r in
+           FC.open_forecast_table(spark, d, str(tmp_path)).read().collect()}
+    assert written and new.keys() == old.keys() | written
+    assert all(new[k] == r if k not in written else new[k].id == r.id for k, r in old.items())
+
+
+def test_minute_series_reads_ticks_once(spark):
+    ticks = spark.read.parquet(f"{sf_dir('sf0.01')}/coin_ticks.parquet")
+    markets = spark.read.parquet(f"{sf_dir('sf0.01')}/markets.parquet")
+    plan = S.minute_series_fallback(ticks, markets, spark)._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert physical.count("FileScan parquet") == 2

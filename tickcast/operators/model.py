@@ -2,10 +2,9 @@
 
 Spark computes the bucketed series, the future grid, the point forecast and
 the 80% band as column expressions, and exposes the Fourier seasonality
-terms, the trend changepoints and the scaled design rows as DataFrames (for
-reports and the SQL table function).  Only the per-key penalised
+terms and the trend changepoints as DataFrames for reports.  Only the per-key penalised
 least-squares solve runs in Python, as one grouped ``applyInPandas`` that
-receives just ``(key, ds, y)`` of already bucketed rows - each group holds at
+receives just ``(key, ds, y)`` and the forecast length of bucketed rows - each group holds at
 most one lookback of buckets (720 hourly points by default) however many raw
 ticks a key has - and builds the same design columns in NumPy.  A key whose
 fit fails reports ``failed`` and does not affect any other key.
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickcast import config
 from tickcast.operators import model_kernel
 
 SEASONALITIES = model_kernel.SEASONALITIES
@@ -49,6 +49,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("sigma_band", T.DoubleType()),
     T.StructField("lam", T.DoubleType()),
     T.StructField("drift", T.DoubleType()),
+    T.StructField("converged", T.BooleanType()),
 ])
 
 
@@ -112,54 +113,37 @@ def trend_changepoints(series: DataFrame, key: str = "symbol") -> DataFrame:
                     .alias("cp_t")))
 
 
-def design_rows(series: DataFrame, changepoints: DataFrame, key: str = "symbol") -> DataFrame:
-    """Scaled training rows: ``key, ds, y, t, hinge, features`` plus the key's scaling.
-
-    The input of the SQL table function; the grouped fit builds the same
-    columns itself from ``(key, ds, y)``.
-    """
-    w = Window.partitionBy(key)
-    scaled = series.select(key, "ds", "y", F.unix_micros(F.min("ds").over(w)).alias("first_us"),
-                           (F.unix_micros(F.max("ds").over(w))
-                            - F.unix_micros(F.min("ds").over(w))).alias("span_us"))
-    cps = changepoints.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("j", "cp_t"))).alias("cps"))
-    t = F.when(F.col("span_us") > 0, (F.unix_micros("ds") - F.col("first_us")).cast("double")
-               / F.col("span_us").cast("double")).otherwise(F.lit(0.0))
-    return (scaled.join(cps, key, "left")
-            .select(key, "ds", "y", t.alias("t"), "first_us", "span_us",
-                    F.coalesce(F.transform("cps", lambda c: c["cp_t"]),
-                               F.array().cast("array<double>")).alias("cp_t"),
-                    seasonal_terms("ds").alias("features"))
-            .withColumn("hinge", F.transform("cp_t", lambda c: F.greatest(F.col("t") - c,
-                                                                         F.lit(0.0)))))
-
-
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     row = {"key": str(pdf["key"].iloc[0]), "n_points": len(pdf), "message": None}
     try:
         out = model_kernel.fit_series(pdf["ds_us"].to_numpy(dtype="int64"),
-                                      pdf["y"].to_numpy(dtype=float))
+                                      pdf["y"].to_numpy(dtype=float),
+                                      int(pdf["periods"].iloc[0]))
         row.update(out, status="ok")
     except Exception as exc:  # one key's failure must not fail the job
-        row.update(status="failed", message=f"{type(exc).__name__}: {exc}"[:500],
+        row.update(status="failed", message=f"{type(exc).__name__}: {exc}",
                    first_us=None, span_us=None, cp_t=None, y_scale=None, m=None, k=None,
-                   delta=None, beta=None, sigma=None, sigma_band=None, lam=None, drift=None)
+                   delta=None, beta=None, sigma=None, sigma_band=None, lam=None, drift=None,
+                   converged=False)
     return pd.DataFrame([row], columns=MODEL_SCHEMA.fieldNames())
 
 
 def fit_models(series: DataFrame, key: str = "symbol") -> DataFrame:
     """One model row per key (``status`` ``ok`` or ``failed``), renamed back to ``key``.
 
-    Only ``(key, ds, y)`` crosses to Python: the solver builds the same
+    ``converged`` is false where the solver stopped before its solution settled.
+    ``periods``, if ``series`` has it, is the number of steps to forecast.
+
+    Only ``(key, ds, y)`` and ``periods`` cross to Python: the solver builds the same
     changepoints and Fourier columns as ``trend_changepoints`` and
     ``seasonal_terms`` from the bucket times, and returns the changepoint
     positions with the coefficients, so prediction stays in Spark.
     """
     from tickcast.session import ship_package
     ship_package(series.sparkSession)
+    periods = F.col("periods") if "periods" in series.columns else F.lit(config.HOURLY_PERIODS)
     rows = series.select(F.col(key).cast("string").alias("key"),
-                         F.unix_micros("ds").alias("ds_us"), "y")
+                         F.unix_micros("ds").alias("ds_us"), "y", periods.alias("periods"))
     fitted = rows.groupBy("key").applyInPandas(_fit_group, MODEL_SCHEMA)
     return fitted.withColumnRenamed("key", key)
 

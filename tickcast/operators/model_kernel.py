@@ -35,7 +35,6 @@ WARM_ROUNDS = 8
 ROUNDS = 50
 # Share of the series held out to measure how errors grow past its end.
 HOLDOUT_SHARE = 0.2
-MAX_HOLDOUT = 24
 MIN_TRAIN = 8
 _EPS = 1e-9
 
@@ -58,6 +57,7 @@ def _active_set(XtX, Xty, w, sigma, ridge, n_cp):
     so one linear solve gives its optimum; changepoints whose sign flips are
     dropped, and zero ones that violate the optimality condition
     ``|x_j' r| <= sigma^2 / b`` are added, until the pattern is stable.
+    Returns the coefficients and whether that was reached.
     """
     p = len(w)
     cp = np.arange(2, 2 + n_cp)
@@ -83,8 +83,8 @@ def _active_set(XtX, Xty, w, sigma, ridge, n_cp):
             j = viol[np.argmax(np.abs(grad[viol]))]
             sign[j] = np.sign(grad[j])
             continue
-        return w_new
-    return w_new
+        return w_new, True
+    return w_new, False
 
 
 def _solve(XtX, Xty, X, ys, base_prec, n_cp):
@@ -101,9 +101,9 @@ def _solve(XtX, Xty, X, ys, base_prec, n_cp):
     ridge = base_prec.copy()
     ridge[2:2 + n_cp] = 0.0
     for _ in range(ROUNDS):
-        w = _active_set(XtX, Xty, w, sigma, ridge, n_cp)
+        w, stable = _active_set(XtX, Xty, w, sigma, ridge, n_cp)
         new_sigma = max(_sigma_mode(float(np.sum((ys - X @ w) ** 2)), n), SIGMA_FLOOR)
-        done = abs(new_sigma - sigma) <= 1e-8 * sigma
+        done = stable and abs(new_sigma - sigma) <= 1e-8 * sigma
         sigma = new_sigma
         if done:
             break
@@ -117,17 +117,18 @@ def _solve(XtX, Xty, X, ys, base_prec, n_cp):
     dof = float(np.trace(np.linalg.solve(A, XtX[np.ix_(idx, idx)])))
     rss = float(np.sum((ys - X @ w) ** 2))
     sigma_band = max(np.sqrt(rss / max(n - dof, 1.0)), sigma)
-    return w, sigma, sigma_band
+    return w, sigma, sigma_band, done
 
 
-def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray) -> dict:
+def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray,
+        periods: int = 24) -> dict:
     """Fit one series; returns scaled coefficients and noise scales.
 
     ``t`` (n,), ``y`` (n,), ``hinge`` (n, S) = max(0, t - s_j), ``seasonal`` (n, F).
 
     Besides the noise scale, the band needs to know how fast errors grow past
     the end of the history, which in-sample residuals cannot show.  The last
-    ``HOLDOUT_SHARE`` of the series (at most ``MAX_HOLDOUT`` points) is
+    ``HOLDOUT_SHARE`` of the series (at most the ``periods`` to forecast) is
     therefore forecast from a fit on the rest, and ``drift`` is the
     least-squares rate at which the squared out-of-sample error exceeds the
     noise variance per unit of scaled time.
@@ -140,20 +141,20 @@ def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray) -
         y_scale = 1.0
     ys = y / y_scale
     n_cp, n_seas = hinge.shape[1], seasonal.shape[1]
-    if np.ptp(ys) == 0.0:
+    if np.ptp(ys) <= 1e-12:  # equal but for rounding of the means
         return {"y_scale": y_scale, "m": float(ys[0]), "k": 0.0, "delta": [0.0] * n_cp,
                 "beta": [0.0] * n_seas, "sigma": 0.0, "sigma_band": 0.0, "lam": 0.0,
-                "drift": 0.0}
+                "drift": 0.0, "converged": True}
     X = np.column_stack([np.ones(n), t, hinge, seasonal])
     base_prec = np.concatenate([np.full(2, 1.0 / TREND_PRIOR ** 2),
                                 np.full(n_cp, 1.0 / (2.0 * CHANGEPOINT_PRIOR ** 2)),
                                 np.full(n_seas, 1.0 / SEASONALITY_PRIOR ** 2)])
-    w, sigma, sigma_band = _solve(X.T @ X, X.T @ ys, X, ys, base_prec, n_cp)
+    w, sigma, sigma_band, converged = _solve(X.T @ X, X.T @ ys, X, ys, base_prec, n_cp)
     drift = 0.0
-    hold = min(int(n * HOLDOUT_SHARE), MAX_HOLDOUT)
+    hold = min(int(n * HOLDOUT_SHARE), max(periods, 1))
     if hold >= 1 and n - hold >= MIN_TRAIN:
         Xa, ya = X[:n - hold], ys[:n - hold]
-        wa, _, band_a = _solve(Xa.T @ Xa, Xa.T @ ya, Xa, ya, base_prec, n_cp)
+        wa, _, band_a, _ = _solve(Xa.T @ Xa, Xa.T @ ya, Xa, ya, base_prec, n_cp)
         err2 = (ys[n - hold:] - X[n - hold:] @ wa) ** 2
         h = t[n - hold:] - t[n - hold - 1]
         drift = max(float(np.sum((err2 - band_a ** 2) * h) / np.sum(h * h)), 0.0)
@@ -161,7 +162,8 @@ def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray) -
     out = {"y_scale": y_scale, "m": float(w[0]), "k": float(w[1]),
            "delta": [float(v) for v in delta], "beta": [float(v) for v in w[2 + n_cp:]],
            "sigma": float(sigma), "sigma_band": float(sigma_band),
-           "lam": float(np.mean(np.abs(delta))) if n_cp else 0.0, "drift": drift}
+           "lam": float(np.mean(np.abs(delta))) if n_cp else 0.0, "drift": drift,
+           "converged": bool(converged)}
     if not np.all(np.isfinite(w)) or not np.isfinite(sigma_band) or not np.isfinite(drift):
         raise ValueError("fit did not converge to finite coefficients")
     return out
@@ -192,7 +194,7 @@ def changepoint_positions(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
-def fit_series(ds_us: np.ndarray, y: np.ndarray) -> dict:
+def fit_series(ds_us: np.ndarray, y: np.ndarray, periods: int = 24) -> dict:
     """Scale one bucketed series, build its design columns and fit it.
 
     Adds ``first_us``, ``span_us`` and ``cp_t`` to the result of ``fit``.
@@ -203,7 +205,7 @@ def fit_series(ds_us: np.ndarray, y: np.ndarray) -> dict:
     t = (ds_us - first) / span if span > 0 else np.zeros(len(ds_us))
     cp_t = changepoint_positions(t)
     hinge = np.maximum(t[:, None] - cp_t[None, :], 0.0)
-    out = fit(t, y, hinge, fourier_terms(ds_us))
+    out = fit(t, y, hinge, fourier_terms(ds_us), periods)
     out.update(first_us=first, span_us=span, cp_t=[float(v) for v in cp_t])
     return out
 
@@ -223,3 +225,11 @@ def predict(out: dict, t: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray,
     h = np.maximum(t - 1.0, 0.0)
     sd = out["y_scale"] * np.sqrt(band_variance(out, h, n_cp))
     return yhat, yhat - z * sd, yhat + z * sd
+
+
+def predict_series(out: dict, ds_us: np.ndarray, z: float):
+    """Point forecast and band of a ``fit_series`` result at later times."""
+    t = (ds_us - out["first_us"]) / out["span_us"]
+    cp_t = np.asarray(out["cp_t"])
+    hinge = np.maximum(t[:, None] - cp_t[None, :], 0.0)
+    return predict(out, t, hinge, fourier_terms(ds_us), len(cp_t), z)

@@ -85,16 +85,13 @@ def minute_buckets(window: DataFrame) -> DataFrame:
 def fallback_from_buckets(buckets: DataFrame, min_points: int = config.MIN_POINTS,
                           key: str = "symbol") -> DataFrame:
     """Choose floored minutes, or nearest minutes for keys with too few floored ones."""
-    floor = (buckets.groupBy(key, F.col("fmin").alias("ds"))
-             .agg(mean_of_sums("s", "n").alias("y"))
-             .withColumn("points", F.count(F.lit(1)).over(Window.partitionBy(key))))
-    nearest = (buckets.groupBy(key, F.col("rmin").alias("ds"))
-               .agg(mean_of_sums("s", "n").alias("y")))
-    short = floor.where(F.col("points") < min_points).select(key).distinct()
-    return (floor.where(F.col("points") >= min_points)
-            .select(key, "ds", "y", F.lit("floor").alias("bucketing"))
-            .unionByName(nearest.join(short, key, "left_semi")
-                         .select(key, "ds", "y", F.lit("nearest").alias("bucketing"))))
+    both = F.array(F.struct(F.lit("floor").alias("bucketing"), F.col("fmin").alias("ds")),
+                   F.struct(F.lit("nearest").alias("bucketing"), F.col("rmin").alias("ds")))
+    means = (buckets.select(key, "s", "n", F.inline(both)).groupBy(key, "bucketing", "ds")
+             .agg(mean_of_sums("s", "n").alias("y")))
+    floored = F.count_if(F.col("bucketing") == "floor").over(Window.partitionBy(key))
+    return (means.withColumn("chosen", F.when(floored >= min_points, "floor").otherwise("nearest"))
+            .where(F.col("bucketing") == F.col("chosen")).select(key, "ds", "y", "bucketing"))
 
 
 def minute_series_fallback(ticks: DataFrame, markets: DataFrame, spark=None, as_of=None,

@@ -34,9 +34,21 @@ def fit_and_predict(series: DataFrame, grid: DataFrame, key: str = "symbol"):
     return models, M.predict(models, grid, key)
 
 
-def batch_models(ticks, markets, spark=None, as_of=None):
-    """``(plan, series, models, predictions)`` of the batch forecast."""
-    plan, series = S.planned_series(ticks, markets, spark, as_of)
+def stored_series(spark, ticks, markets, as_of, work: str):
+    """The batch forecast's hourly and minute series, each computed once and written to ``work``."""
+    minute = S.minute_series_fallback(ticks, markets, spark, as_of,
+                                      hours=config.BATCH_MINUTE_HOURS)
+    return (materialize(S.hourly_series(ticks, markets, spark, as_of), f"{work}/hourly"),
+            materialize(minute, f"{work}/minute"))
+
+
+def batch_models(ticks, markets, spark=None, as_of=None, work: str | None = None):
+    """``(plan, series, models, predictions)`` of the batch forecast.
+
+    With ``work``, ticks are read once per series; without it nothing is written.
+    """
+    stored = stored_series(spark, ticks, markets, as_of, work) if work else ()
+    plan, series = S.planned_series(ticks, markets, spark, as_of, *stored)
     models, preds = fit_and_predict(series, S.future_grid(series))
     return plan, series, models, preds
 
@@ -94,12 +106,8 @@ def forecast_batch(spark, ticks, markets, table: ForecastTable, as_of=None,
     ``work`` so the report and the predictions share one fit.
     """
     work = work or new_run_dir(spark, "batch")
-    hourly = materialize(S.hourly_series(ticks, markets, spark, as_of), f"{work}/hourly")
-    minute = materialize(S.minute_series_fallback(ticks, markets, spark, as_of,
-                                                  hours=config.BATCH_MINUTE_HOURS),
-                         f"{work}/minute")
-    plan, series = S.planned_series(ticks, markets, spark, as_of, hourly, minute)
-    series = materialize(series, f"{work}/series")
+    plan, series = S.planned_series(ticks, markets, spark, as_of,
+                                    *stored_series(spark, ticks, markets, as_of, work))
     models = materialize(M.fit_models(series), f"{work}/models")
     preds = M.predict(models, S.future_grid(series))
     created = as_of_col(spark, as_of)
@@ -160,7 +168,8 @@ def request_buckets(reqs: DataFrame, ticks: DataFrame):
     """Exact per-request bucket sums over each request's ``[start, end]``.
 
     Returns ``(hourly, minute)``: ``request_id, ds, s, n`` for hourly requests
-    and ``request_id, fmin, rmin, s, n`` for minute requests.  Ticks are rolled
+    and ``request_id, fmin, rmin, s, n`` for minute requests.  Ticks of the
+    requested symbols are rolled
     up once to ``(symbol, hour)`` and, only on the days minute requests cover,
     to ``(symbol, floored minute, nearest minute)``.  A request takes the
     rolled-up buckets strictly inside its window and raw ticks only for the two
@@ -168,10 +177,11 @@ def request_buckets(reqs: DataFrame, ticks: DataFrame):
     its raw ticks.  Joins are keyed by symbol plus day (or edge bucket),
     spreading a hot symbol over many tasks.
     """
-    min_start = reqs.agg(F.min("start")).first()[0]
-    if min_start is None:
+    first, last = reqs.agg(F.min("start"), F.max("end")).first()
+    if first is None:
         return None, None
-    recent = ticks.where(F.col("event_time") >= F.lit(min_start))
+    recent = (ticks.where(F.col("event_time").between(F.lit(first), F.lit(last)))
+              .join(reqs.select("symbol").distinct(), "symbol", "left_semi"))
 
     hr = (reqs.where(F.col("mode") == "hour")
           .select("request_id", "symbol", "start", "end",
@@ -243,7 +253,7 @@ def forecast_requests(spark, requests, ticks, markets, work: str | None = None):
     statuses = None
     if series is not None:
         fit_keys = r.where(F.col("eligible")).select("request_id", "mode", "periods")
-        s = series.join(fit_keys, "request_id", "left_semi")
+        s = series.join(fit_keys.drop("mode").dropDuplicates(["request_id"]), "request_id")
         last = s.groupBy("request_id").agg(F.max("ds").alias("last_ds")).join(fit_keys, "request_id")
         unit = F.when(F.col("mode") == "minute", F.lit(STEP_MICROS["minute"])).otherwise(
             F.lit(STEP_MICROS["hour"]))
@@ -323,25 +333,29 @@ def trend_changepoints_job(spark, tables_dir, as_of=None) -> DataFrame:
 def model_fit_job(spark, tables_dir, as_of=None) -> DataFrame:
     """One fitted model per planned symbol, with its status and coefficients."""
     t = Tables(spark, tables_dir)
-    _, _, models, _ = batch_models(t.coin_ticks, t.markets, spark, as_of)
+    _, _, models, _ = batch_models(t.coin_ticks, t.markets, spark, as_of,
+                                   new_run_dir(spark, "forecast"))
     return models
 
 
 def model_predict_job(spark, tables_dir, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    _, _, _, preds = batch_models(t.coin_ticks, t.markets, spark, as_of)
+    _, _, _, preds = batch_models(t.coin_ticks, t.markets, spark, as_of,
+                                  new_run_dir(spark, "forecast"))
     return preds.select("symbol", "ds", "yhat")
 
 
 def forecast_intervals_job(spark, tables_dir, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    _, _, _, preds = batch_models(t.coin_ticks, t.markets, spark, as_of)
+    _, _, _, preds = batch_models(t.coin_ticks, t.markets, spark, as_of,
+                                  new_run_dir(spark, "forecast"))
     return preds
 
 
 def forecast_batch_report_job(spark, tables_dir, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    plan, _, models, _ = batch_models(t.coin_ticks, t.markets, spark, as_of)
+    plan, _, models, _ = batch_models(t.coin_ticks, t.markets, spark, as_of,
+                                      new_run_dir(spark, "forecast"))
     return batch_report(t.markets, plan, models)
 
 

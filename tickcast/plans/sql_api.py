@@ -3,9 +3,9 @@
 ``register(spark, tables_dir)`` creates, for the session:
 
 * ``forecast_input`` - a view of every tracked symbol's 30-day hourly
-  series (design columns included) followed by its 24 future grid rows;
+  series (``symbol, ds, y``);
 * ``forecast_series(TABLE(...) PARTITION BY symbol)`` - a table function that
-  fits one partition's history and returns its forecast with the 80% band;
+  fits one partition's series and returns its next 24 hours with the 80% band;
 * ``forecast_batch_report`` - a view of the batch forecast report;
 * ``markets``, ``coin_ticks``, ``coin_forecasts`` and the combined timeline
   ``actuals_with_forecasts``, for reports written directly in Spark SQL.
@@ -22,79 +22,47 @@ The symbol filter is pushed through the view down to the tick scan.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 
 from tickcast import config
 from tickcast.operators import model as M
 from tickcast.operators import model_kernel
 from tickcast.operators import series as S
-from tickcast.plans.forecasting import batch_models, batch_report
+from tickcast.plans.forecasting import STEP_MICROS, batch_models, batch_report
 from tickcast.plans.reports import DEFAULT_SYMBOL, actuals_with_forecasts
 from tickcast.session import ship_package
 from tickcast.sources.tables import Tables
 
 UDTF_NAME = "forecast_series"
+HOUR_MICROS = STEP_MICROS["hour"]
 
 
-@udtf(returnType="symbol string, ds timestamp, yhat double, yhat_lower double, "
-                 "yhat_upper double")
+@arrow_udtf(returnType="symbol string, ds timestamp, yhat double, yhat_lower double, "
+                       "yhat_upper double")
 class ForecastSeries:
-    """Fit the history rows of one partition and forecast its future rows."""
+    """Fit the hourly series of one partition and forecast the hours after it."""
 
     def __init__(self):
-        self.rows = []
+        self.batches = []
 
-    def eval(self, row):
-        self.rows.append(row)
+    def eval(self, batch: pa.RecordBatch):
+        self.batches.append(batch)
+        yield from ()
 
     def terminate(self):
-        hist = [r for r in self.rows if not r["future"]]
-        future = sorted((r for r in self.rows if r["future"]), key=lambda r: r["ds"])
-        if len(hist) < config.MIN_POINTS or not future:
+        if sum(b.num_rows for b in self.batches) < config.MIN_POINTS:
             return
-        hist.sort(key=lambda r: r["t"])
-        n_cp = len(hist[0]["cp_t"])
-
-        def mats(rows):
-            h = np.array([r["hinge"] for r in rows], dtype=float).reshape(len(rows), n_cp)
-            return (np.array([r["t"] for r in rows], dtype=float), h,
-                    np.array([r["features"] for r in rows], dtype=float))
-
-        t, hinge, feats = mats(hist)
-        out = model_kernel.fit(t, np.array([r["y"] for r in hist], dtype=float), hinge, feats)
-        tf, hf, ff = mats(future)
-        yhat, lo, hi = model_kernel.predict(out, tf, hf, ff, n_cp, M.Z_80)
-        for r, a, b, c in zip(future, yhat, lo, hi):
-            yield r["symbol"], r["ds"], float(a), float(b), float(c)
-
-
-def forecast_input(ticks: DataFrame, markets: DataFrame, spark=None, as_of=None) -> DataFrame:
-    """History and future grid rows with design columns, for all tracked symbols.
-
-    The future rows are derived from the history rows by one aggregate per
-    symbol, so a symbol filter on the view reaches every tick scan.
-    """
-    series = S.hourly_series(ticks, markets, spark, as_of)
-    cps = M.trend_changepoints(series)
-    hist = M.design_rows(series, cps).withColumn("future", F.lit(False))
-    heads = hist.groupBy("symbol").agg(
-        F.max("ds").alias("last_ds"), F.first("first_us").alias("first_us"),
-        F.first("span_us").alias("span_us"), F.first("cp_t").alias("cp_t"))
-    step_us = F.lit(3_600_000_000)
-    grid = (heads.select("symbol", "first_us", "span_us", "cp_t", "last_ds", F.explode(
-        F.sequence(F.lit(1), F.lit(config.HOURLY_PERIODS))).alias("step"))
-        .withColumn("ds", F.timestamp_micros(F.unix_micros("last_ds") + F.col("step") * step_us)))
-    t = F.when(F.col("span_us") > 0, (F.unix_micros("ds") - F.col("first_us")).cast("double")
-               / F.col("span_us").cast("double")).otherwise(F.lit(0.0))
-    fut = (grid.select("symbol", "ds", F.lit(None).cast("double").alias("y"), t.alias("t"),
-                       "cp_t", M.seasonal_terms("ds").alias("features"))
-           .withColumn("hinge", F.transform("cp_t", lambda c: F.greatest(F.col("t") - c,
-                                                                        F.lit(0.0))))
-           .withColumn("future", F.lit(True)))
-    cols = ["symbol", "ds", "y", "t", "cp_t", "hinge", "features", "future"]
-    return hist.select(*cols).unionByName(fut.select(*cols))
+        rows = pa.Table.from_batches(self.batches)
+        ds = rows["ds"].cast(pa.int64()).to_numpy()
+        steps = config.HOURLY_PERIODS
+        future = ds.max() + np.arange(1, steps + 1) * HOUR_MICROS
+        model = model_kernel.fit_series(ds, rows["y"].to_numpy(), steps)
+        yhat, lower, upper = model_kernel.predict_series(model, future, M.Z_80)
+        yield pa.table({"symbol": pa.array([rows["symbol"][0].as_py()] * steps, pa.string()),
+                        "ds": pa.array(future).cast(rows["ds"].type),
+                        "yhat": yhat, "yhat_lower": lower, "yhat_upper": upper})
 
 
 def register(spark: SparkSession, tables_dir: str, as_of=None) -> None:
@@ -105,7 +73,7 @@ def register(spark: SparkSession, tables_dir: str, as_of=None) -> None:
         getattr(t, name).createOrReplaceTempView(name)
     actuals_with_forecasts(t.coin_ticks, t.coin_forecasts).createOrReplaceTempView(
         "actuals_with_forecasts")
-    forecast_input(t.coin_ticks, t.markets, spark, as_of).createOrReplaceTempView("forecast_input")
+    S.hourly_series(t.coin_ticks, t.markets, spark, as_of).createOrReplaceTempView("forecast_input")
     spark.udtf.register(UDTF_NAME, ForecastSeries)
     plan, _, models, _ = batch_models(t.coin_ticks, t.markets, spark, as_of)
     batch_report(t.markets, plan, models).createOrReplaceTempView("forecast_batch_report")
