@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included."""
 
 import os
+import random
 import re
 import zlib
 
@@ -47,6 +48,27 @@ def test_every_operator_keeps_odd_rows(spark, docs):
         assert stays.where("text IS NULL OR text RLIKE '^\\\\s*$'").count() == 3
 
 
+def test_copies_of_junk_do_not_shape_a_language(spark):
+    # Made-up prose, and made-up junk that fills most rows: copies, and copies with changed words.
+    rng = random.Random(3)
+    common = quality.COMMON_WORDS["en"].split()
+    prose = [" ".join(rng.choice(common) if rng.random() < 0.4 else f"w{'abcdefgh'[i % 8]}" * 2
+                      + rng.choice("klmnop") * rng.randint(1, 4) for i in range(300)) + "."
+             for _ in range(20)]
+    junk = [f"{rng.randint(0, 10**6)}|BUY#{i}" for i in range(300)]
+    copies = [" ".join(junk)] * 60
+    for i in range(60):
+        changed = junk.copy()
+        for at in rng.sample(range(300), 10):
+            changed[at] = f"NEW{i}-{at}"
+        copies.append(" ".join(changed))
+    repeated = ["SALE 50% " * 150 + str(i) for i in range(60)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(
+        prose + copies + repeated)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs).collect()}
+    assert kept == set(range(len(prose)))
+
+
 def test_archives_read_back_from_any_range(spark, tmp_path):
     pages = spark.createDataFrame(
         [(i, f"http://x.test/{i}\n", html) for i, html in

@@ -3,8 +3,9 @@
 Two histograms describe a text: the share of each character class, and the
 share of each of its language's commonest words. Both are compared with the
 language's reference by Jensen-Shannon distance. The reference is the median
-of the corpus's own longer documents, so a minority of bad ones cannot shift
-it. Short texts have noisy histograms: under ``MIN_WORDS`` words the base
+of the corpus's own longer texts that pass the base rule, so a minority of bad
+ones cannot shift it. A text counts once, however many copies and near copies
+the corpus holds. Short texts have noisy histograms: under ``MIN_WORDS`` words the base
 rule decides, and above it the word limit loosens as the text gets shorter.
 
 The base rule rejects texts that are short or mostly repeat themselves.
@@ -26,6 +27,11 @@ MAX_REPEATED_PERCENT = 50
 # Documents shorter than this do not shape a reference; fewer of them make none.
 REFERENCE_WORDS = 200
 REFERENCE_DOCUMENTS = 5
+# Near copies are found by bands: each is made of the few lowest of its share of a text's
+# window hashes, of which SAMPLED_WINDOWS are looked at. Texts with a band in common count once.
+BANDS = 8
+BAND_WINDOWS = 4
+SAMPLED_WINDOWS = 256
 # Largest allowed distances; the words' is for an endless text, plus
 # WORD_NOISE / sqrt(words) for a given one.
 CHARACTER_LIMIT = 0.25
@@ -75,9 +81,19 @@ def _measure(docs: DataFrame, carried: list[str]) -> DataFrame:
             (sum_["words"] + 3 - F.greatest(sum_["end"] - at, F.lit(0))).alias("words"),
             (at + 3).alias("end")),
         lambda sum_: sum_["words"])
+    # The lowest window hashes of a text; near copies have most of them in common.
+    sampled = F.when(F.size("words") >= REFERENCE_WORDS, F.array_distinct(F.filter(
+        "windows", lambda h: F.shiftrightunsigned(h, 32) * F.size("words")
+        < SAMPLED_WINDOWS * 2**32)))
+    measured = measured.withColumn("sampled", sampled)
+    bands = F.when(F.col("sampled").isNotNull(), F.array(*[
+        F.xxhash64(F.lit(band), F.slice(F.sort_array(F.filter(
+            "sampled", lambda h: h.bitwiseAND(F.lit(BANDS - 1)) == band)), 1, BAND_WINDOWS))
+        for band in range(BANDS)]))
     every = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
     counted = measured.select(
         "document", "language",
+        F.xxhash64("body").alias("text_hash"), bands.alias("bands"),
         F.length("body").alias("length"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -94,8 +110,11 @@ def _measure(docs: DataFrame, carried: list[str]) -> DataFrame:
         F.size(F.filter("common_words", lambda w: F.lower(w) == F.col("listed")[i]))
         for i in range(COMMON_COUNT)]))
     counted = counted.withColumns({"classes": classes, "common": common})
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (counted.withColumn("characters", _shares("classes", F.col("length")))
             .withColumn("common", _shares("common", F.col("n_words")))
+            .withColumn("base_failed", base_failed)
             .drop("length", "classes", "common_words", "listed"))
 
 
@@ -106,12 +125,27 @@ def _shares(counts: str, total: Column) -> Column:
                                          lambda c: c / total))
 
 
+def _distinct_texts(measured: DataFrame) -> DataFrame:
+    """One row for each group of copies and near copies in a language.
+
+    A text stays if it has the lowest hash of all texts in each of its bands.
+    """
+    texts = measured.groupBy("language", "text_hash").agg(
+        *[F.first(name).alias(name) for name in ("bands", "characters", "common")])
+    lowest = (texts.select("language", "text_hash", F.explode("bands").alias("band"))
+              .groupBy("language", "band").agg(F.min("text_hash").alias("text_hash"))
+              .groupBy("language", "text_hash").count().where(F.col("count") == BANDS))
+    return texts.join(lowest, ["language", "text_hash"], "left_semi")
+
+
 def _references(measured: DataFrame) -> DataFrame:
-    """Median shares by language over its longer documents, scaled to sum to one."""
+    """Median shares by language over its longer texts, scaled to sum to one."""
     def medians(column: str, bins: int) -> Column:
         return F.array(*[F.percentile_approx(F.col(column)[i], 0.5, 1000) for i in range(bins)])
 
-    found = (measured.where(F.col("common").isNotNull() & (F.col("n_words") >= REFERENCE_WORDS))
+    long = measured.where(F.col("common").isNotNull() & ~F.col("base_failed")
+                          & (F.col("n_words") >= REFERENCE_WORDS))
+    found = (_distinct_texts(long)
              .groupBy(F.col("language").alias("reference_language")).agg(
                  F.count("*").alias("documents"),
                  medians("characters", len(CHARACTER_CLASSES) + 3).alias("reference_characters"),
@@ -146,8 +180,6 @@ def judge(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     compared = measured.join(F.broadcast(_references(measured)),
                              F.col("language") == F.col("reference_language"), "left")
     compared = compared.withColumns({
-        "base_failed": (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         "character_distance": jensen_shannon(F.col("characters"), F.col("reference_characters")),
         "word_distance": jensen_shannon(F.col("common"), F.col("reference_common"))})
     limit = WORD_LIMIT + WORD_NOISE / F.sqrt("n_words")
