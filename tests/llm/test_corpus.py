@@ -48,13 +48,18 @@ def test_every_operator_keeps_odd_rows(spark, docs):
         assert stays.where("text IS NULL OR text RLIKE '^\\\\s*$'").count() == 3
 
 
+def _prose(rng: random.Random, n_words: int) -> str:
+    """Made-up text with the commonest English words."""
+    common = quality.COMMON_WORDS["en"].split()
+    return " ".join(rng.choice(common) if rng.random() < 0.4 else "".join(
+        rng.choice("abcdefghiklmnoprstu") for _ in range(rng.randint(3, 8)))
+        for _ in range(n_words)) + "."
+
+
 def test_copies_of_junk_do_not_shape_a_language(spark):
     # Made-up prose, and made-up junk that fills most rows: copies, and copies with changed words.
     rng = random.Random(3)
-    common = quality.COMMON_WORDS["en"].split()
-    prose = [" ".join(rng.choice(common) if rng.random() < 0.4 else f"w{'abcdefgh'[i % 8]}" * 2
-                      + rng.choice("klmnop") * rng.randint(1, 4) for i in range(300)) + "."
-             for _ in range(20)]
+    prose = [_prose(rng, 300) for _ in range(20)]
     junk = [f"{rng.randint(0, 10**6)}|BUY#{i}" for i in range(300)]
     copies = [" ".join(junk)] * 60
     for i in range(60):
@@ -69,6 +74,19 @@ def test_copies_of_junk_do_not_shape_a_language(spark):
     assert kept == set(range(len(prose)))
 
 
+def test_long_texts_must_be_closer_to_their_language(spark):
+    # Made-up prose; the last text shouts every ninth word.
+    rng = random.Random(4)
+    texts = [_prose(rng, 1000) for _ in range(10)]
+    texts.append(" ".join(w.upper() if i % 9 == 0 else w
+                          for i, w in enumerate(_prose(rng, 1000).split())))
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    got = {r.document.doc_id: r for r in quality.judge(docs).collect()}
+    assert 0.18 < got[10].character_distance < 0.24
+    assert [i for i in got if not got[i].kept] == [10]
+
+
 def test_archives_read_back_from_any_range(spark, tmp_path):
     pages = spark.createDataFrame(
         [(i, f"http://x.test/{i}\n", html) for i, html in

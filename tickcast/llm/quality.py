@@ -6,7 +6,7 @@ language's reference by Jensen-Shannon distance. The reference is the median
 of the corpus's own longer texts that pass the base rule, so a minority of bad
 ones cannot shift it. A text counts once, however many copies and near copies
 the corpus holds. Short texts have noisy histograms: under ``MIN_WORDS`` words the base
-rule decides, and above it the word limit loosens as the text gets shorter.
+rule decides, and above it both limits loosen as the text gets shorter.
 
 The base rule rejects texts that are short or mostly repeat themselves.
 Words are runs of anything but ASCII white space. A null text has no words
@@ -32,9 +32,11 @@ REFERENCE_DOCUMENTS = 5
 BANDS = 8
 BAND_WINDOWS = 4
 SAMPLED_WINDOWS = 256
-# Largest allowed distances; the words' is for an endless text, plus
-# WORD_NOISE / sqrt(words) for a given one.
-CHARACTER_LIMIT = 0.25
+# Largest allowed distances for an endless text; a given one may have its noise
+# / sqrt(words) more, but no character distance over MAX_CHARACTER_DISTANCE.
+MAX_CHARACTER_DISTANCE = 0.25
+CHARACTER_LIMIT = 0.14
+CHARACTER_NOISE = 0.8
 WORD_LIMIT = 0.12
 WORD_NOISE = 2.1
 
@@ -182,8 +184,11 @@ def judge(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     compared = compared.withColumns({
         "character_distance": jensen_shannon(F.col("characters"), F.col("reference_characters")),
         "word_distance": jensen_shannon(F.col("common"), F.col("reference_common"))})
-    limit = WORD_LIMIT + WORD_NOISE / F.sqrt("n_words")
-    alike = (F.col("character_distance") <= CHARACTER_LIMIT) & (F.col("word_distance") <= limit)
+    character_limit = F.least(F.lit(MAX_CHARACTER_DISTANCE),
+                              CHARACTER_LIMIT + CHARACTER_NOISE / F.sqrt("n_words"))
+    word_limit = WORD_LIMIT + WORD_NOISE / F.sqrt("n_words")
+    alike = ((F.col("character_distance") <= character_limit)
+             & (F.col("word_distance") <= word_limit))
     return compared.withColumn("kept", ~F.col("base_failed") & F.coalesce(alike, F.lit(True)))
 
 
