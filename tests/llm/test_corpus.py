@@ -87,6 +87,21 @@ def test_long_texts_must_be_closer_to_their_language(spark):
     assert [i for i in got if not got[i].kept] == [10]
 
 
+def test_junk_without_a_reference_of_its_own_goes(spark):
+    # Made-up prose and junk. Texts 20 to 23 have no language or a rare one, 24 to 30 a common
+    # one without a list of words.
+    rng = random.Random(5)
+    junk = [" ".join(f"{rng.randint(0, 10**6)}|BUY#{i}" for i in range(300)) for _ in range(3)]
+    other = [_prose(rng, 300).replace("the", "het").replace("of", "van") for _ in range(8)]
+    rows = [*[(_prose(rng, 300), "en") for _ in range(20)], (other[0], None), (junk[0], None),
+            (other[1], "xx"), (junk[1], "xx"), *[(text, "nl") for text in other[2:]],
+            (junk[2], "nl")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs).collect()}
+    assert set(range(len(rows))) - kept == {21, 23, 30}
+
+
 def test_archives_read_back_from_any_range(spark, tmp_path):
     pages = spark.createDataFrame(
         [(i, f"http://x.test/{i}\n", html) for i, html in

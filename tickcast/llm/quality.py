@@ -10,8 +10,10 @@ rule decides, and above it both limits loosen as the text gets shorter.
 
 The base rule rejects texts that are short or mostly repeat themselves.
 Words are runs of anything but ASCII white space. A null text has no words
-and is rejected. A document in a language without a reference (null, not
-listed, or with too few long documents) is judged by the base rule alone.
+and is rejected. A language without a list of common words is judged by
+characters alone. So is a document without a reference of its own (its language
+is null or has too few long texts): it takes the nearest of all references, at
+the widest limit, since good texts of different languages differ too.
 """
 
 from __future__ import annotations
@@ -145,7 +147,7 @@ def _references(measured: DataFrame) -> DataFrame:
     def medians(column: str, bins: int) -> Column:
         return F.array(*[F.percentile_approx(F.col(column)[i], 0.5, 1000) for i in range(bins)])
 
-    long = measured.where(F.col("common").isNotNull() & ~F.col("base_failed")
+    long = measured.where(F.col("language").isNotNull() & ~F.col("base_failed")
                           & (F.col("n_words") >= REFERENCE_WORDS))
     found = (_distinct_texts(long)
              .groupBy(F.col("language").alias("reference_language")).agg(
@@ -174,22 +176,30 @@ def judge(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     The ``carried`` columns (all, unless named) come along in a struct column
     ``document``, so they cannot clash with the measures. Texts are read once:
     the measures are written to the shared work folder, and the references
-    made from there. There is at most one reference for each language of
-    ``COMMON_WORDS``, so they are broadcast.
+    made from there. There is at most one reference for each language, so they
+    are broadcast.
     """
     spark = docs.sparkSession
-    measured = materialize(_measure(docs, carried or docs.columns), new_run_dir(spark, "quality"))
-    compared = measured.join(F.broadcast(_references(measured)),
+    work = new_run_dir(spark, "quality")
+    measured = materialize(_measure(docs, carried or docs.columns), f"{work}/measured")
+    references = materialize(_references(measured), f"{work}/references")
+    every = references.agg(F.collect_list("reference_characters").alias("every_reference"))
+    compared = measured.join(F.broadcast(references),
                              F.col("language") == F.col("reference_language"), "left")
+    compared = compared.crossJoin(F.broadcast(every))
+    nearest = F.array_min(F.transform(
+        "every_reference", lambda reference: jensen_shannon(F.col("characters"), reference)))
     compared = compared.withColumns({
-        "character_distance": jensen_shannon(F.col("characters"), F.col("reference_characters")),
+        "character_distance": F.when(F.col("reference_language").isNotNull(), jensen_shannon(
+            F.col("characters"), F.col("reference_characters"))).otherwise(nearest),
         "word_distance": jensen_shannon(F.col("common"), F.col("reference_common"))})
-    character_limit = F.least(F.lit(MAX_CHARACTER_DISTANCE),
-                              CHARACTER_LIMIT + CHARACTER_NOISE / F.sqrt("n_words"))
+    character_limit = F.when(F.col("reference_language").isNotNull(), F.least(
+        F.lit(MAX_CHARACTER_DISTANCE), CHARACTER_LIMIT + CHARACTER_NOISE / F.sqrt("n_words"))
+    ).otherwise(MAX_CHARACTER_DISTANCE)
     word_limit = WORD_LIMIT + WORD_NOISE / F.sqrt("n_words")
-    alike = ((F.col("character_distance") <= character_limit)
-             & (F.col("word_distance") <= word_limit))
-    return compared.withColumn("kept", ~F.col("base_failed") & F.coalesce(alike, F.lit(True)))
+    alike = (F.coalesce(F.col("character_distance") <= character_limit, F.lit(True))
+             & F.coalesce(F.col("word_distance") <= word_limit, F.lit(True)))
+    return compared.withColumn("kept", ~F.col("base_failed") & alike)
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
