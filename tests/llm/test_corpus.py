@@ -138,6 +138,17 @@ def test_contamination_with_and_without_hash_set(spark):
     assert cut == {1: "so: ", 2: "one two three"}
 
 
+def test_benchmark_rows_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "so one two three"), (2, "four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "One two"), (None, "three"), (7, "three")],
+                                  "item_id long, text string")
+    for limit in (0, 100):
+        found = decontaminate.find_contamination(docs, items, max_hashes=limit)
+        got = {r.document.doc_id: (r.n_hit, r["items"]) for r in found.collect()}
+        assert got == {1: (3, [7]), 2: (0, [])}
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_secrets_need_their_checksum():
     # Invented credentials.
     body = "A1b2C3d4E5f6G7h8I9j0K1l2M3n4O5"

@@ -9,7 +9,7 @@ is compared word by word, and the words of true matches count as hit.
 The hash set goes to all executors inside the query plan, up to
 ``MAX_HASHES`` windows. A larger benchmark is joined on the windows
 themselves, with the same result. Null texts have no words. Items sharing an
-``item_id`` are one item; a null ``item_id`` is ignored.
+``item_id`` are one item; one without an id is matched but not listed.
 """
 
 from __future__ import annotations
@@ -34,8 +34,7 @@ def normal_words(text: Column) -> Column:
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Each distinct window with its length, items, hash and hash of its first and last word."""
-    items = (benchmark.where("item_id IS NOT NULL")
-             .select("item_id", normal_words(F.col("text")).alias("words"))
+    items = (benchmark.select("item_id", normal_words(F.col("text")).alias("words"))
              .where(F.size("words") > 0)
              .withColumn("length", F.least(F.size("words"), F.lit(WINDOW_WORDS))))
     starts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
