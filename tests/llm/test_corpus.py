@@ -125,6 +125,15 @@ def test_repeated_passages_go_and_short_repeats_stay(spark):
     assert got == {1: rows[0][1], 2: "new\nlast", 3: rows[2][1]}
 
 
+def test_copies_of_short_texts_go_and_short_common_lines_stay(spark):
+    one = "a line of its own that has more than ten words"
+    texts = [one, one, f"{one}\n\nand more", f"{one}\nand more", f"{one}\n\nand more",
+             "see also", "see also", "see\nalso", "see\nalso"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {i: texts[i] for i in (0, 2, 5, 6, 7, 8)}
+
+
 def test_contamination_with_and_without_hash_set(spark):
     passage = "One two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame([(1, f"so: {passage.upper()}! bye"), (2, "one two three")],

@@ -1,9 +1,11 @@
-"""Remove passages of three or more lines that the corpus already holds.
+"""Remove passages of three or more lines, and short texts, that the corpus already holds.
 
 Every three consecutive lines (blank ones skipped) form a window, known by a
 128-bit hash. A window's first occurrence, by ``doc_id`` and then position,
 stays; the lines that its later occurrences cover are removed, so overlapping
-windows merge into whole passages. Single lines and pairs are never removed.
+windows merge into whole passages. A text of one or two lines is one window if
+it has ``SHORT_TEXT_WORDS`` words, so its copies go while short common lines
+stay. Within longer texts, single lines and pairs are never removed.
 
 Rows equal in ``doc_id`` and ``text`` are the same document and keep the same
 lines; null ids come last. A null text stays null.
@@ -14,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm.tables import read_corpus, text_identity
+from tickcast.llm.tables import read_corpus, split_words, text_identity
 
 WINDOW_LINES = 3
+SHORT_TEXT_WORDS = 10
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -28,8 +31,11 @@ def _windows(docs: DataFrame) -> DataFrame:
     windows = F.transform(
         F.slice("lines", WINDOW_LINES, F.size("lines")),
         lambda _, i: F.struct(i.alias("at"), F.slice("lines", i + 1, WINDOW_LINES).alias("of")))
+    n_words = F.size(split_words(F.array_join("lines.line", " ")))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.col("lines").alias("of")))
+    windows = F.when(F.size("lines") >= WINDOW_LINES, windows).when(
+        n_words >= SHORT_TEXT_WORDS, whole)
     return (docs.select("doc_id", text_identity().alias("document"), lines.alias("lines"))
-            .where(F.size("lines") >= WINDOW_LINES)
             .select("doc_id", "document", F.explode(windows).alias("window"))
             .select("document",
                     F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "document",
