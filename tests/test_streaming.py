@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tests.conftest import sf_dir
 from tickcast.plans.reference_sql import reference_sql
+from tickcast.streaming import alerts as SA
 from tickcast.streaming import ingest as SI
+from tickcast.streaming import rollup as SR
 from tickcast.streaming import views as SV
 
 STREAM_JOBS = {
@@ -17,6 +19,8 @@ STREAM_JOBS = {
     "stream_latest_tick": SV.stream_latest_tick_job,
     "stream_hourly_volatility": SV.stream_hourly_volatility_job,
     "stream_minute_series": SV.stream_minute_series_job,
+    "price_alert_stream": SA.price_alert_stream_job,
+    "tick_rollup_minutes": SR.tick_rollup_minutes_job,
 }
 
 

@@ -216,15 +216,13 @@ def chart_forecast_vs_actual(ticks, forecasts, spark=None, as_of=None,
                  exact_mean("predicted_price").alias("predicted_price")))
 
 
-def chart_fresh_confidence_bands(forecasts, spark=None, as_of=None,
-                                 written_hours: float = 2) -> DataFrame:
-    """Forecast and band of every forecast time written in the last ``written_hours``.
+def chart_fresh_bands(forecasts, spark=None, as_of=None, written_hours: float = 2) -> DataFrame:
+    """Forecast and band of every row written since ``written_hours`` before ``as_of``.
 
     Shows what the newest runs say, without rows that older runs left behind.
     """
-    return (forecasts.where((F.col("created_at") >= shifted(spark, as_of, hours=-written_hours))
-                            & (F.col("created_at") <= as_of_col(spark, as_of)))
-            .select("symbol", "forecast_time", "predicted_price", "lower_bound", "upper_bound"))
+    return (forecasts.where(F.col("created_at") >= shifted(spark, as_of, hours=-written_hours))
+            .select("forecast_time", "symbol", "predicted_price", "lower_bound", "upper_bound"))
 
 
 def chart_confidence_bands(forecasts, spark=None, as_of=None, hours: float = 24) -> DataFrame:
@@ -305,8 +303,8 @@ def chart_forecast_vs_actual_job(spark, tables_dir, as_of=None):
     return chart_forecast_vs_actual(t.coin_ticks, t.coin_forecasts, spark, as_of)
 
 
-def chart_fresh_confidence_bands_job(spark, tables_dir, as_of=None):
-    return chart_fresh_confidence_bands(Tables(spark, tables_dir).coin_forecasts, spark, as_of)
+def chart_fresh_bands_job(spark, tables_dir, as_of=None):
+    return chart_fresh_bands(Tables(spark, tables_dir).coin_forecasts, spark, as_of)
 
 
 def chart_confidence_bands_job(spark, tables_dir, as_of=None):
