@@ -1,20 +1,27 @@
 """One odd record, price or rerun must not harm its neighbours. All rows are made up."""
 
 import json
-from datetime import datetime
+import shutil
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tests.test_cases import forecasts, markets, ticks
 from tickcast.functions.numeric import change_percent
 from tickcast.functions.timecols import iso_text
 from tickcast.operators.frames import decode_columns, frame_records, reject_reason
+from tickcast.plans import accuracy, reports
+from tickcast.plans.forecasting import forecast_requests
+from tickcast.plans.ingest import ingest_frames_batch_job
 from tickcast.plans.tables_jobs import forecast_upsert_job
 from tickcast.sources.frames import frames_from_messages
 from tickcast.sources.store import FORECAST_LOG, ForecastTable, read_batches
-from tickcast.sources.tables import TICKER_FRAMES
+from tickcast.sources.tables import FORECAST_REQUESTS, MARKETS, TICKER_FRAMES
 from tickcast.streaming import refresh
-from tickcast.streaming.ingest import ARRIVAL_LOG, first_arrivals, start_frame_dedup
+from tickcast.streaming.ingest import (ARRIVAL_LOG, first_arrivals, ingest_frames_stream_job,
+                                       start_frame_dedup)
 
 
 def test_change_of_large_and_tiny_prices(spark):
@@ -83,24 +90,76 @@ def test_equal_offsets_of_two_partitions_are_two_frames(spark):
 
 def test_first_arrival_wins_in_any_landing_order(spark, tmp_path):
     ticker = {"E": 1900000000000, "s": "ABCUSDT", "p": "1", "P": "1", "h": "1", "l": "1", "v": "1"}
-    markets = spark.createDataFrame([("ABCUSDT", True)], "symbol string, tracked boolean")
+    tracked = spark.createDataFrame([("ABCUSDT", True)], "symbol string, tracked boolean")
     land, log = str(tmp_path / "land"), str(tmp_path / "log")
     for frame_id in (2, 1):
         payload = json.dumps([{**ticker, "c": str(frame_id)}])
         spark.createDataFrame([(frame_id, 0, datetime(2030, 1, frame_id), payload)],
                               TICKER_FRAMES).write.mode("append").parquet(land)
         stream = spark.readStream.schema(TICKER_FRAMES).parquet(land)
-        start_frame_dedup(stream, markets, log, str(tmp_path / "checkpoint"),
+        start_frame_dedup(stream, tracked, log, str(tmp_path / "checkpoint"),
                           {"availableNow": True}).awaitTermination()
     rows = first_arrivals(read_batches(spark, log, ARRIVAL_LOG)).collect()
     assert [(r.frame_id, float(r.price)) for r in rows] == [(1, 1.0)]
 
 
+def test_ingest_does_not_depend_on_landing_order(spark, tmp_path):
+    ticker = {"s": "ABCUSDT", "p": "1", "P": "1", "h": "1", "l": "1", "v": "1"}
+    tables = tmp_path / "tables"
+    spark.createDataFrame([("ABCUSDT", "ABC", "USDT", True, False, datetime(2020, 1, 1))],
+                          MARKETS).write.parquet(str(tables / "markets.parquet"))
+    stored = datetime.fromtimestamp(1_900_000_000)
+    ticks(spark, [("ABCUSDT", stored, 9)]).write.parquet(str(tables / "coin_ticks.parquet"))
+    frames = [(frame_id, 0, datetime(2030, 1, frame_id), json.dumps(
+        [{**ticker, "c": str(frame_id), "E": 1_900_000_000_000 + 1_000 * key} for key in keys]))
+        for frame_id, keys in ((3, [0, 1, 2]), (1, [2]), (2, [1, 2, 3]))]
+    results = []
+    for number, order in enumerate(([0, 1, 2], [2, 1, 0], [1, 2, 0])):
+        folder = tmp_path / str(number)
+        shutil.copytree(tables, folder)
+        for i in order:
+            (spark.createDataFrame([frames[i]], TICKER_FRAMES).coalesce(1).write.mode("append")
+             .parquet(str(folder / "ticker_frames.parquet")))
+            streamed = ingest_frames_stream_job(spark, str(folder), str(folder / "store"))
+        results.append(sorted((r.event_time, int(r.price)) for r in streamed.collect()))
+        whole = ingest_frames_batch_job(spark, str(folder)).collect()
+        assert results[-1] == sorted((r.event_time, int(r.price)) for r in whole)
+    assert [price for _, price in results[0]] == [2, 1, 2] and results[0] == results[1] == results[2]
+
+
+def test_huge_prices_leave_other_symbols_alone(spark):
+    now, huge = datetime(2030, 7, 6), "250000000000000000000000000000"
+    t = ticks(spark, [(s, now - timedelta(minutes=m), p) for s, p in (("HUGE", huge), ("A", 4))
+                      for m in range(1, 40)])
+    f = forecasts(spark, [(s, now + timedelta(hours=h), p, p, p) for s, p in (("HUGE", huge), ("A", 5))
+                          for h in (-1.05, 1)])
+    for report in (reports.market_dashboard, reports.top_movers, reports.price_outlook):
+        rows = [r.asDict() for r in report(t, f, None, now).collect()]
+        change = next(v for k, v in next(r for r in rows if r["symbol"] == "A").items()
+                      if k.endswith("percent") and v is not None)
+        assert float(change) == 25 and {r["symbol"] for r in rows} == {"A", "HUGE"}
+    for report in (accuracy.forecast_errors, accuracy.forecast_accuracy):
+        assert {r.symbol for r in report(f, t, None, now).collect()} == {"A", "HUGE"}
+    hours = {r.symbol: r for r in reports.hourly_volatility(t, None, now).collect()}
+    assert hours["A"].avg_price == 4 and hours["HUGE"].avg_price == pytest.approx(float(huge))
+
+
+def test_a_request_for_too_many_steps_fails_alone(spark):
+    now = datetime(2030, 7, 6)
+    t = ticks(spark, [("ABCUSDT", now - timedelta(hours=h), 5) for h in range(60)])
+    requests = spark.createDataFrame(
+        [(i, now, "ABCUSDT", None, periods, None, None)
+         for i, periods in enumerate([2_147_483_647, 3, -5])], FORECAST_REQUESTS)
+    docs, _ = forecast_requests(spark, requests, t, markets(spark, ["ABCUSDT"]))
+    got = {r.request_id: (r.status, r.forecast and len(r.forecast)) for r in docs.collect()}
+    assert got[0] == ("failed", None) and got[1] == ("ok", 3)
+
+
 def test_each_refresh_reads_the_ticks_stored_by_then(spark, tmp_path, monkeypatch):
     land, seen = str(tmp_path / "ticks"), []
     monkeypatch.setattr(refresh, "forecast_batch",
                         lambda spark, history, *rest: seen.append(history.count()))
-    markets = spark.createDataFrame([("ABCUSDT", True)], "symbol string, tracked boolean")
+    tracked = spark.createDataFrame([("ABCUSDT", True)], "symbol string, tracked boolean")
 
     def land_tick(day):
         spark.createDataFrame([("ABCUSDT", datetime(2030, 1, day))],
@@ -110,7 +169,7 @@ def test_each_refresh_reads_the_ticks_stored_by_then(spark, tmp_path, monkeypatc
     schema = spark.read.parquet(land).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
     query = refresh.start_refresh(
-        spark, stream, lambda: spark.read.schema(schema).parquet(land), lambda: markets, None,
+        spark, stream, lambda: spark.read.schema(schema).parquet(land), lambda: tracked, None,
         str(tmp_path / "checkpoint"), str(tmp_path / "work"), trigger={"processingTime": "1 second"})
     try:
         query.processAllAvailable()

@@ -26,6 +26,8 @@ PRICE_ARITH_TYPE = "decimal(18,8)"
 # Forecasting defaults.
 HOURLY_DAYS = 30
 HOURLY_PERIODS = 24
+# Longest forecast that a request gets, over eleven years of hours.
+MAX_PERIODS = 100_000
 MINUTE_HOURS = 6
 BATCH_MINUTE_HOURS = 1
 BATCH_MINUTE_PERIODS = 60

@@ -25,19 +25,29 @@ def narrow(col) -> Column:
 
 
 def exact_diff(a, b) -> Column:
-    """``a - b`` of two prices with all eight decimals kept (exact below 10^29)."""
-    return _c(a).cast("decimal(37,8)") - _c(b).cast("decimal(37,8)")
+    """``a - b`` of two prices with all eight decimals kept; null where one reaches 10^29."""
+    return _c(a).try_cast("decimal(37,8)") - _c(b).try_cast("decimal(37,8)")
 
 
-def _percent(part, base) -> tuple[Column, Column]:
-    """``part / base * 100`` exactly, null from 10^10 up, and as a double."""
-    return (F.try_divide(narrow(part) * F.lit(100), narrow(base)),
-            F.try_divide(_c(part).cast("double") * 100, _c(base).cast("double")))
+def difference(a, b) -> Column:
+    """``a - b`` of two prices as a double, from exact decimals below 10^29."""
+    return F.coalesce(exact_diff(a, b).cast("double"),
+                      _c(a).cast("double") - _c(b).cast("double"))
 
 
-def percent_of(part, base) -> Column:
-    """``part / base * 100`` as a double; null when ``base`` is zero or either side is null."""
-    exact, wide = _percent(part, base)
+def _percent(exact, wide, base) -> tuple[Column, Column]:
+    """Shares of ``base`` in percent: of a decimal, null from 10^10 up, and of a double."""
+    return (F.try_divide(narrow(exact) * F.lit(100), narrow(base)),
+            F.try_divide(wide * 100, _c(base).cast("double")))
+
+
+def error_percent(predicted, actual) -> Column:
+    """``|predicted - actual| / actual * 100`` as a double.
+
+    Null when ``actual`` is zero or either side is null.
+    """
+    exact, wide = _percent(F.abs(exact_diff(predicted, actual)),
+                           F.abs(difference(predicted, actual)), actual)
     return F.coalesce(exact.cast("double"), wide)
 
 
@@ -47,15 +57,10 @@ def change_percent(new, base, places: int = 2) -> Column:
     Null when ``base`` is zero or either side is null.
     """
     kind = f"decimal(38,{places})"
-    exact, wide = _percent(exact_diff(new, base), base)
+    exact, wide = _percent(exact_diff(new, base), difference(new, base), base)
     return F.coalesce(F.round(exact, places).cast(kind), F.round(wide, places).try_cast(kind))
 
 
-def exact_abs_diff(a, b) -> Column:
-    """``|a - b|`` of two prices, exact, as a double."""
-    return F.abs(exact_diff(a, b)).cast("double")
-
-
 def round_half_away(col, places: int = 2) -> Column:
     """Round a double half away from zero at ``places`` decimals.
 

@@ -32,6 +32,9 @@ Z_80 = 1.2815515655446004
 
 MICROS_PER_DAY = model_kernel.MICROS_PER_DAY
 
+# Columns of a series that set its own priors.
+PRIORS = ("cp_prior", "seasonality_prior")
+
 MODEL_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -115,10 +118,11 @@ def trend_changepoints(series: DataFrame, key: str = "symbol") -> DataFrame:
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     row = {"key": str(pdf["key"].iloc[0]), "n_points": len(pdf), "message": None}
+    priors = {name: float(pdf[name].iloc[0]) for name in PRIORS if name in pdf}
     try:
         out = model_kernel.fit_series(pdf["ds_us"].to_numpy(dtype="int64"),
                                       pdf["y"].to_numpy(dtype=float),
-                                      int(pdf["periods"].iloc[0]))
+                                      int(pdf["periods"].iloc[0]), **priors)
         row.update(out, status="ok")
     except Exception as exc:  # one key's failure must not fail the job
         row.update(status="failed", message=f"{type(exc).__name__}: {exc}",
@@ -132,7 +136,8 @@ def fit_models(series: DataFrame, key: str = "symbol") -> DataFrame:
     """One model row per key (``status`` ``ok`` or ``failed``), renamed back to ``key``.
 
     ``converged`` is false where the solver stopped before its solution settled.
-    ``periods``, if ``series`` has it, is the number of steps to forecast.
+    ``periods``, if ``series`` has it, is the number of steps to forecast, and
+    ``cp_prior`` and ``seasonality_prior`` replace the model's own priors.
 
     Only ``(key, ds, y)`` and ``periods`` cross to Python: the solver builds the same
     changepoints and Fourier columns as ``trend_changepoints`` and
@@ -143,7 +148,8 @@ def fit_models(series: DataFrame, key: str = "symbol") -> DataFrame:
     ship_package(series.sparkSession)
     periods = F.col("periods") if "periods" in series.columns else F.lit(config.HOURLY_PERIODS)
     rows = series.select(F.col(key).cast("string").alias("key"),
-                         F.unix_micros("ds").alias("ds_us"), "y", periods.alias("periods"))
+                         F.unix_micros("ds").alias("ds_us"), "y", periods.alias("periods"),
+                         *[name for name in PRIORS if name in series.columns])
     fitted = rows.groupBy("key").applyInPandas(_fit_group, MODEL_SCHEMA)
     return fitted.withColumnRenamed("key", key)
 

@@ -49,7 +49,7 @@ def _sigma_mode(rss: float, n: int) -> float:
     return float(np.sqrt(max(s2, 0.0)))
 
 
-def _active_set(XtX, Xty, w, sigma, ridge, n_cp):
+def _active_set(XtX, Xty, w, sigma, ridge, n_cp, cp_prior):
     """Exact minimiser, for fixed sigma, of
     ``|y - Xw|^2 / 2 + sigma^2 (sum ridge_i w_i^2 / 2 + sum |delta_j| / b)``.
 
@@ -61,7 +61,7 @@ def _active_set(XtX, Xty, w, sigma, ridge, n_cp):
     """
     p = len(w)
     cp = np.arange(2, 2 + n_cp)
-    thresh = sigma ** 2 / CHANGEPOINT_PRIOR
+    thresh = sigma ** 2 / cp_prior
     sign = np.zeros(p)
     sign[cp] = np.sign(w[cp]) * (np.abs(w[cp]) > 1e-12)
     for _ in range(4 * n_cp + 10):
@@ -87,7 +87,7 @@ def _active_set(XtX, Xty, w, sigma, ridge, n_cp):
     return w_new, False
 
 
-def _solve(XtX, Xty, X, ys, base_prec, n_cp):
+def _solve(XtX, Xty, X, ys, base_prec, n_cp, cp_prior):
     """Posterior mode: a short reweighted warm start, then exact active-set
     solves alternating with the closed-form sigma update."""
     n = len(ys)
@@ -97,11 +97,11 @@ def _solve(XtX, Xty, X, ys, base_prec, n_cp):
     for _ in range(WARM_ROUNDS):
         w = np.linalg.solve(XtX + sigma ** 2 * np.diag(prec), Xty)
         sigma = max(_sigma_mode(float(np.sum((ys - X @ w) ** 2)), n), SIGMA_FLOOR)
-        prec[2:2 + n_cp] = 1.0 / (CHANGEPOINT_PRIOR * (np.abs(w[2:2 + n_cp]) + _EPS))
+        prec[2:2 + n_cp] = 1.0 / (cp_prior * (np.abs(w[2:2 + n_cp]) + _EPS))
     ridge = base_prec.copy()
     ridge[2:2 + n_cp] = 0.0
     for _ in range(ROUNDS):
-        w, stable = _active_set(XtX, Xty, w, sigma, ridge, n_cp)
+        w, stable = _active_set(XtX, Xty, w, sigma, ridge, n_cp, cp_prior)
         new_sigma = max(_sigma_mode(float(np.sum((ys - X @ w) ** 2)), n), SIGMA_FLOOR)
         done = stable and abs(new_sigma - sigma) <= 1e-8 * sigma
         sigma = new_sigma
@@ -121,10 +121,12 @@ def _solve(XtX, Xty, X, ys, base_prec, n_cp):
 
 
 def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray,
-        periods: int = 24) -> dict:
+        periods: int = 24, cp_prior: float = CHANGEPOINT_PRIOR,
+        seasonality_prior: float = SEASONALITY_PRIOR) -> dict:
     """Fit one series; returns scaled coefficients and noise scales.
 
     ``t`` (n,), ``y`` (n,), ``hinge`` (n, S) = max(0, t - s_j), ``seasonal`` (n, F).
+    Smaller priors allow less change of the trend and weaker seasons.
 
     Besides the noise scale, the band needs to know how fast errors grow past
     the end of the history, which in-sample residuals cannot show.  The last
@@ -147,14 +149,15 @@ def fit(t: np.ndarray, y: np.ndarray, hinge: np.ndarray, seasonal: np.ndarray,
                 "drift": 0.0, "converged": True}
     X = np.column_stack([np.ones(n), t, hinge, seasonal])
     base_prec = np.concatenate([np.full(2, 1.0 / TREND_PRIOR ** 2),
-                                np.full(n_cp, 1.0 / (2.0 * CHANGEPOINT_PRIOR ** 2)),
-                                np.full(n_seas, 1.0 / SEASONALITY_PRIOR ** 2)])
-    w, sigma, sigma_band, converged = _solve(X.T @ X, X.T @ ys, X, ys, base_prec, n_cp)
+                                np.full(n_cp, 1.0 / (2.0 * cp_prior ** 2)),
+                                np.full(n_seas, 1.0 / seasonality_prior ** 2)])
+    w, sigma, sigma_band, converged = _solve(X.T @ X, X.T @ ys, X, ys, base_prec, n_cp,
+                                             cp_prior)
     drift = 0.0
     hold = min(int(n * HOLDOUT_SHARE), max(periods, 1))
     if hold >= 1 and n - hold >= MIN_TRAIN:
         Xa, ya = X[:n - hold], ys[:n - hold]
-        wa, _, band_a, _ = _solve(Xa.T @ Xa, Xa.T @ ya, Xa, ya, base_prec, n_cp)
+        wa, _, band_a, _ = _solve(Xa.T @ Xa, Xa.T @ ya, Xa, ya, base_prec, n_cp, cp_prior)
         err2 = (ys[n - hold:] - X[n - hold:] @ wa) ** 2
         h = t[n - hold:] - t[n - hold - 1]
         drift = max(float(np.sum((err2 - band_a ** 2) * h) / np.sum(h * h)), 0.0)
@@ -194,8 +197,8 @@ def changepoint_positions(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
-def fit_series(ds_us: np.ndarray, y: np.ndarray, periods: int = 24) -> dict:
-    """Scale one bucketed series, build its design columns and fit it.
+def fit_series(ds_us: np.ndarray, y: np.ndarray, periods: int = 24, **priors: float) -> dict:
+    """Scale one bucketed series, build its design columns and fit it with ``fit``'s priors.
 
     Adds ``first_us``, ``span_us`` and ``cp_t`` to the result of ``fit``.
     """
@@ -205,7 +208,7 @@ def fit_series(ds_us: np.ndarray, y: np.ndarray, periods: int = 24) -> dict:
     t = (ds_us - first) / span if span > 0 else np.zeros(len(ds_us))
     cp_t = changepoint_positions(t)
     hinge = np.maximum(t[:, None] - cp_t[None, :], 0.0)
-    out = fit(t, y, hinge, fourier_terms(ds_us), periods)
+    out = fit(t, y, hinge, fourier_terms(ds_us), periods, **priors)
     out.update(first_us=first, span_us=span, cp_t=[float(v) for v in cp_t])
     return out
 

@@ -27,24 +27,24 @@ def minute_rollup(ticks: DataFrame) -> DataFrame:
     minute = floor_time("event_time", "minute")
     next_price = F.when(round_to_minute("event_time") > minute, F.col("price"))
     return (ticks.where("price IS NOT NULL").groupBy("symbol", minute.alias("ds")).agg(
-        F.count("*").alias("tick_count"), F.sum("price").alias("price_sum"),
+        F.count("*").alias("tick_count"), F.try_sum("price").alias("price_sum"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.count(next_price).alias("next_count"),
-        F.coalesce(F.sum(next_price), F.lit(0).cast("decimal(38,8)")).alias("next_sum")))
+        F.coalesce(F.try_sum(next_price), F.lit(0).cast("decimal(38,8)")).alias("next_sum")))
 
 
 def merge_rollups(parts: DataFrame) -> DataFrame:
     """One row per symbol and minute from the rollups of different ticks."""
     return parts.groupBy(*KEY).agg(
-        *[F.sum(c).alias(c) for c in ("tick_count", "price_sum")],
+        *[F.try_sum(c).alias(c) for c in ("tick_count", "price_sum")],
         F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
-        *[F.sum(c).alias(c) for c in ("next_count", "next_sum")])
+        *[F.try_sum(c).alias(c) for c in ("next_count", "next_sum")])
 
 
 def hour_sums(rollup: DataFrame) -> DataFrame:
     """Exact price sum ``s`` and count ``n`` per symbol and hour ``ds``."""
     return (rollup.groupBy("symbol", floor_time("ds", "hour").alias("ds"))
-            .agg(F.sum("price_sum").alias("s"), F.sum("tick_count").alias("n")))
+            .agg(F.try_sum("price_sum").alias("s"), F.sum("tick_count").alias("n")))
 
 
 def minute_sums(rollup: DataFrame) -> DataFrame:

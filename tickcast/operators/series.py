@@ -79,7 +79,7 @@ def minute_buckets(window: DataFrame) -> DataFrame:
     """
     return (window.groupBy("symbol", floor_time("event_time", "minute").alias("fmin"),
                            round_to_minute("event_time").alias("rmin"))
-            .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+            .agg(F.try_sum("price").alias("s"), F.count("price").alias("n")))
 
 
 def fallback_from_buckets(buckets: DataFrame, min_points: int = config.MIN_POINTS,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickcast import config
 from tickcast.functions.labels import accuracy_rating
-from tickcast.functions.numeric import exact_diff, percent_of
+from tickcast.functions.numeric import difference, error_percent
 from tickcast.functions.timecols import shifted
 from tickcast.operators.bandjoin import tolerance_join
 from tickcast.sources.tables import Tables
@@ -47,13 +47,11 @@ def forecast_tick_pairs(forecasts: DataFrame, ticks: DataFrame, spark=None, as_o
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Absolute and percentage error of each pair and whether the actual was in the band."""
-    diff = F.abs(exact_diff("predicted_price", "actual_price"))
-    pct = percent_of(diff, "actual_price")
     inside = F.coalesce(F.col("actual_price").between(F.col("lower_bound"),
                                                       F.col("upper_bound")), F.lit(False))
     return pairs.select("symbol", "forecast_time", "event_time",
-                        diff.cast("double").alias("absolute_error"),
-                        pct.alias("percentage_error"), inside.alias("within_bounds"))
+                        F.abs(difference("predicted_price", "actual_price")).alias("absolute_error"),
+                        error_percent("predicted_price", "actual_price").alias("percentage_error"), inside.alias("within_bounds"))
 
 
 def forecast_errors(forecasts, ticks, spark=None, as_of=None,

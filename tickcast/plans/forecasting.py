@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickcast import config
 from tickcast.config import as_of_datetime
-from tickcast.functions.aggs import mean_of_sums
+from tickcast.functions.aggs import exact_mean, mean_of_sums
 from tickcast.functions.numeric import to_price
 from tickcast.functions.timecols import as_of_col, floor_time, iso_text, round_to_minute
 from tickcast.operators import model as M
@@ -187,13 +187,13 @@ def request_buckets(reqs: DataFrame, ticks: DataFrame):
           .select("request_id", "symbol", "start", "end",
                   floor_time("start", "hour").alias("lo"), floor_time("end", "hour").alias("hi")))
     hours = (recent.groupBy("symbol", floor_time("event_time", "hour").alias("ds"))
-             .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+             .agg(F.try_sum("price").alias("s"), F.count("price").alias("n")))
     h_inside = (_with_day(hours, "ds").join(_covering_days(hr, "lo", "hi"), ["symbol", "day"])
                 .where((F.col("ds") > F.col("lo")) & (F.col("ds") < F.col("hi")))
                 .select("request_id", "ds", "s", "n"))
     h_edges = (_edge_ticks(recent, hr, "hour")
                .groupBy("request_id", F.col("edge").alias("ds"))
-               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+               .agg(F.try_sum("price").alias("s"), F.count("price").alias("n")))
     hourly = h_inside.unionByName(h_edges)
 
     mr = (reqs.where(F.col("mode") == "minute")
@@ -205,14 +205,14 @@ def request_buckets(reqs: DataFrame, ticks: DataFrame):
     minutes = (_with_day(recent, "event_time").join(slices, ["symbol", "day"], "left_semi")
                .groupBy("symbol", floor_time("event_time", "minute").alias("fmin"),
                         round_to_minute("event_time").alias("rmin"))
-               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+               .agg(F.try_sum("price").alias("s"), F.count("price").alias("n")))
     m_inside = (_with_day(minutes, "fmin").join(m_days, ["symbol", "day"])
                 .where((F.col("fmin") > F.col("lo")) & (F.col("fmin") < F.col("hi")))
                 .select("request_id", "fmin", "rmin", "s", "n"))
     m_edges = (_edge_ticks(recent, mr, "minute")
                .groupBy("request_id", F.col("edge").alias("fmin"),
                         round_to_minute("event_time").alias("rmin"))
-               .agg(F.sum("price").alias("s"), F.count("price").alias("n")))
+               .agg(F.try_sum("price").alias("s"), F.count("price").alias("n")))
     return hourly, m_inside.unionByName(m_edges)
 
 
@@ -252,7 +252,9 @@ def forecast_requests(spark, requests, ticks, markets, work: str | None = None):
     preds = None
     statuses = None
     if series is not None:
-        fit_keys = r.where(F.col("eligible")).select("request_id", "mode", "periods")
+        # Requests for more steps than a forecast can hold are not fitted, and so fail.
+        fit_keys = (r.where(F.col("eligible") & (F.col("periods") <= config.MAX_PERIODS))
+                    .select("request_id", "mode", "periods"))
         s = series.join(fit_keys.drop("mode").dropDuplicates(["request_id"]), "request_id")
         last = s.groupBy("request_id").agg(F.max("ds").alias("last_ds")).join(fit_keys, "request_id")
         unit = F.when(F.col("mode") == "minute", F.lit(STEP_MICROS["minute"])).otherwise(
@@ -414,7 +416,7 @@ def forecast_backtest(spark, ticks, markets, as_of=None, holdout_hours: float =
     _, preds = fit_and_predict(series, S.future_grid(series))
     actual = (ticks.where(F.col("event_time") >= cutoff).join(tracked, "symbol", "left_semi")
               .groupBy("symbol", floor_time("event_time", "hour").alias("ds"))
-              .agg((F.sum("price").cast("double") / F.count("price")).alias("actual")))
+              .agg(exact_mean("price").alias("actual")))
     j = preds.join(actual, ["symbol", "ds"], "left")
     has = F.col("actual").isNotNull()
     ape = F.when(has & (F.col("actual") != 0),

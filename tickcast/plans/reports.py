@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.aggs import exact_mean
 from tickcast.functions.labels import sentiment, signal
-from tickcast.functions.numeric import change_percent, exact_diff
+from tickcast.functions.numeric import change_percent, difference
 from tickcast.functions.timecols import as_of_col, floor_time, shifted
 from tickcast.operators.latest import (forecast_horizon_rank, latest_tick, next_forecast,
                                        price_last_seen)
@@ -100,7 +100,7 @@ def hourly_stats(ticks: DataFrame) -> DataFrame:
                  F.max("price").alias("max_price"), exact_mean("price").alias("avg_price"),
                  F.stddev_samp("price").alias("price_volatility"))
             .withColumn("hourly_volatility_percent",
-                        F.try_divide(exact_diff("max_price", "min_price").cast("double"),
+                        F.try_divide(difference("max_price", "min_price"),
                                      F.col("avg_price")) * F.lit(100.0)))
 
 
