@@ -6,13 +6,13 @@ a forecast with three ticks in its band contributes three pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast import config
 from tickcast.functions.labels import accuracy_rating
 from tickcast.functions.numeric import difference, error_percent
-from tickcast.functions.timecols import shifted
+from tickcast.functions.timecols import MICROS, shifted
 from tickcast.operators.bandjoin import tolerance_join
 from tickcast.sources.tables import Tables
 
@@ -92,6 +92,48 @@ def accuracy_tracker(forecasts, ticks, spark=None, as_of=None,
             .orderBy(F.col("avg_error_percent").asc_nulls_last(), "symbol"))
 
 
+# Accuracy alerts: what an error is compared with, and how far the score goes.
+USUAL_DAYS = 7
+LEAST_EARLIER_ERRORS = 24
+MOST_TIMES_USUAL, ALLOWANCE = 4.0, 1.5
+ALERT_SCORE = 8.0
+
+
+def accuracy_alerts(forecasts, ticks, spark=None, as_of=None) -> DataFrame:
+    """Per symbol: when its forecasts became clearly less accurate than they usually are.
+
+    Each forecast's mean % error is divided by the symbol's mean over the week before
+    it, which takes 24 earlier errors. These ratios, less an allowance, add up to a
+    score that never falls below 0: one alert is raised as the score passes
+    ``ALERT_SCORE``, and the next only after it was back at 0.
+
+    Such a score is the running sum less its lowest value so far (or 0), so window
+    functions give it without a loop; between two zeros, the first value past the
+    limit is the alert.
+    """
+    errors = (forecast_errors(forecasts, ticks, spark, as_of).groupBy("symbol", "forecast_time")
+              .agg(F.avg("percentage_error").alias("error")).where("error IS NOT NULL")
+              .withColumn("at", F.unix_micros("forecast_time")))
+    in_time = Window.partitionBy("symbol").orderBy("at")
+    week = in_time.rangeBetween(-USUAL_DAYS * MICROS["day"], -1)
+    judged = (errors.withColumns({"usual": F.avg("error").over(week),
+                                  "earlier": F.count("error").over(week)})
+              .where((F.col("earlier") >= LEAST_EARLIER_ERRORS) & (F.col("usual") > 0)))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    excess = F.least(F.col("error") / F.col("usual"), F.lit(MOST_TIMES_USUAL)) - ALLOWANCE
+    scored = (judged.withColumn("total", F.sum(excess).over(so_far))
+              .withColumn("score", F.col("total") - F.least(F.min("total").over(so_far), F.lit(0.0)))
+              .withColumn("zeros", F.count_if(F.col("score") == 0).over(so_far)))
+    past = F.when(F.col("score") > ALERT_SCORE, F.col("forecast_time"))
+    rises = scored.groupBy("symbol", "zeros").agg(
+        F.count("*").alias("judged"), F.min(past).alias("raised_at"),
+        F.max_by("score", "at").alias("score"))
+    return rises.groupBy("symbol").agg(
+        F.sum("judged").alias("judged"), F.sort_array(F.collect_list("raised_at")).alias("raised_at"),
+        F.max_by(F.col("raised_at").isNotNull(), "zeros").alias("alert_open"),
+        F.max_by("score", "zeros").alias("score"))
+
+
 def forecast_extremes(forecasts, ticks, spark=None, as_of=None,
                       tolerance_s: float = config.ACCURACY_TOLERANCE_S) -> DataFrame:
     """Per symbol, its best and worst matured forecast by % error against nearby ticks.
@@ -142,3 +184,8 @@ def forecast_accuracy_job(spark, tables_dir, as_of=None):
 def accuracy_tracker_job(spark, tables_dir, as_of=None):
     t = Tables(spark, tables_dir)
     return accuracy_tracker(t.coin_forecasts, t.coin_ticks, spark, as_of)
+
+
+def accuracy_alerts_job(spark, tables_dir, as_of=None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return accuracy_alerts(t.coin_forecasts, t.coin_ticks, spark, as_of)

@@ -9,7 +9,7 @@ from tickcast import config
 from tickcast.functions.numeric import to_price
 from tickcast.functions.timecols import iso_text
 from tickcast.session import new_run_dir
-from tickcast.sources.store import ForecastTable, latest_wins, new_batch_id
+from tickcast.sources.store import ForecastTable, latest_wins, new_batch_id, new_ids
 from tickcast.sources.tables import Tables, table_path
 
 
@@ -49,21 +49,27 @@ def conform_runs(runs: DataFrame) -> DataFrame:
             .withColumn("valid", F.coalesce(valid, F.lit(False))))
 
 
+def _mergeable():
+    """Only a point forecast and a key are needed; column rules are for ``conform_runs``."""
+    return F.col("predicted_price").isNotNull() & F.col("symbol").isNotNull()
+
+
 def upsert_candidates(runs: DataFrame) -> DataFrame:
-    """Valid run rows in the forecast log layout; rows without a finite yhat drop out."""
-    return (conform_runs(runs).where(F.col("valid"))
+    """Run rows in the forecast log layout; rows without a finite yhat drop out."""
+    return (conform_runs(runs).where(_mergeable())
             .select("symbol", "forecast_time", "predicted_price", "lower_bound",
                     "upper_bound", "created_at", "run_id"))
 
 
 def quarantined_runs(runs: DataFrame) -> DataFrame:
-    """Run rows the upsert refuses (no finite point forecast or a bad symbol)."""
-    return conform_runs(runs).where(~F.col("valid"))
+    """Run rows the upsert refuses: those without a finite point forecast or a symbol."""
+    return conform_runs(runs).where(~_mergeable())
 
 
 def forecast_upsert(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
     """The forecast table after merging ``runs``: latest write wins, ids kept."""
-    return latest_wins([forecasts], upsert_candidates(runs))
+    candidates = upsert_candidates(runs)
+    return latest_wins([forecasts], candidates, new_ids(candidates, forecasts))
 
 
 def forecast_documents(runs: DataFrame, training_days: int = config.TRAINING_DAYS_REPORTED) -> DataFrame:
