@@ -9,12 +9,15 @@ groups are the connected components of those links.
    is a bucket key; of all minima only ``BITS`` low bits are kept, packed into
    a signature. Two sets at the limit share no bucket once in 20 million
    times; more similar ones, far more rarely.
-2. Documents with equal sets count once from here on. Those sharing buckets,
-   directly or through others, form candidate groups.
-3. Within a candidate group, signatures are compared by bit counts, corrected
-   for chance collisions; pairs that may reach the limit are confirmed on the
-   full sets unless already connected. Groups with many shingles are cut into
-   blocks, and each pair of blocks is one task, so no pair is missed.
+2. Documents with equal sets count once from here on. Those that share a bucket
+   are compared by signature: bit counts, corrected for chance collisions. Pairs
+   that may reach the limit, directly or through others, form candidate groups;
+   a template that pages merely have in common forms none.
+3. Within a candidate group, such pairs are confirmed on the full sets unless
+   already connected.
+
+Large buckets and groups are cut into blocks, and each pair of blocks is compared
+in a place of its own, so no pair is missed.
 
 A text of fewer words than a shingle is one shingle as a whole. Null texts and
 texts without words have no shingles and are linked with nothing.
@@ -43,6 +46,8 @@ MINIMA = BANDS * ROWS
 ESTIMATE_MARGIN = 0.18
 # Shingles of a candidate group that one task compares with as many others.
 BLOCK_SHINGLES = 1_000_000
+# Signatures of a bucket that are compared at once with as many others.
+BLOCK_SIGNATURES = 4_096
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 2**32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
@@ -158,6 +163,84 @@ def link_group(nodes: list[bytes], signatures: np.ndarray, sets: list[np.ndarray
     return links
 
 
+def alike_signatures(signatures: np.ndarray, similarity: int, block: np.ndarray | None = None
+                     ) -> list[tuple[int, int]]:
+    """Pairs of rows that connect all those whose estimates may reach the limit.
+
+    With ``block`` (0 or 1 for each), only pairs across the two blocks are compared.
+    """
+    group, links = np.arange(len(signatures)), []
+    for i in range(len(signatures) - 1):
+        later = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        if block is not None:
+            later = later[block[later] != block[i]]
+        if not len(later):
+            continue
+        guess = estimated_similarity(signatures[i], signatures[later])
+        for j in later[guess >= similarity / 100 - ESTIMATE_MARGIN]:
+            if group[j] != group[i]:
+                links.append((i, int(j)))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _compare_buckets(similarity: int):
+    """Link alike documents in each run of rows with one ``cell``."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        cells, blocks = rows["cell"].to_numpy(), rows["block"].to_numpy()
+        signatures = np.stack([np.frombuffer(s.as_py(), np.uint64) for s in rows["signature"]])
+        starts = np.flatnonzero(np.r_[True, np.diff(cells) != 0, True])
+        links = []
+        for start, end in zip(starts[:-1], starts[1:]):
+            block = blocks[start:end]
+            across = (block != block.min()).astype(int) if block.min() != block.max() else None
+            links += [(start + i, start + j) for i, j in
+                      alike_signatures(signatures[start:end], similarity, across)]
+        nodes = rows["node"].combine_chunks()
+        ends = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([nodes.take(pa.array(at)) for at in ends], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None  # the last cell of a batch may go on in the next one
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            if rows.num_rows:
+                cells = rows["cell"].to_numpy()
+                complete = int(np.searchsorted(cells, cells[-1]))
+                if complete:
+                    yield compare(rows.slice(0, complete))
+                waiting = rows.slice(complete)
+        if waiting is not None:
+            yield compare(waiting)
+
+    return run
+
+
+def candidate_links(prints: DataFrame, similarity: int) -> DataFrame:
+    """Links (``a``, ``b``) between nodes that share a bucket and may reach the limit.
+
+    ``prints`` has ``node``, ``bands`` and ``signature``; equal nodes are one.
+    Buckets with the same members, as copies have in most bands, are compared once.
+    """
+    nodes = prints.where("node IS NOT NULL").select("node", "bands", "signature").dropDuplicates(
+        ["node"])
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    members = F.xxhash64("node").cast("decimal(20,0)")
+    buckets = (banded.groupBy("band").agg(F.count("*").alias("size"), F.sum(members).alias("sum"),
+                                          F.min("node").alias("first"))
+               .where("size > 1").groupBy("first", "size", "sum").agg(F.min("band").alias("band")))
+    blocks = F.ceil(F.col("size") / BLOCK_SIGNATURES).cast("int")
+    placed = (banded.join(buckets.select("band", blocks.alias("blocks")), "band")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    cell = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
+    rows = placed.select("node", "block", cell.alias("cell")).join(
+        nodes.select("node", "signature"), "node")
+    return (rows.repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_compare_buckets(similarity), "a binary, b binary"))
+
+
 def _compare_cells(words_each: int, similarity: int):
     def run(table: pa.Table) -> pa.Table:
         signatures = np.stack([np.frombuffer(s.as_py(), np.uint64) for s in table["signature"]])
@@ -190,11 +273,7 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS,
         _fingerprint(words_each), "doc_id long, text_hash long, n_shingles long, node binary, "
         "bands array<long>, signature binary"), f"{work}/fingerprints")
 
-    banded = (prints.where("node IS NOT NULL").select("node", F.explode("bands").alias("band")))
-    pivots = (banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .where("pivot < last").drop("last"))
-    shared = banded.join(pivots, "band").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    groups = connected_components(shared, f"{work}/candidates")
+    groups = connected_components(candidate_links(prints, similarity), f"{work}/candidates")
 
     # One row of documents stands for each distinct set.
     found = (prints.where("node IS NOT NULL").groupBy("node").agg(

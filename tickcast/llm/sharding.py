@@ -92,17 +92,18 @@ def number_slots(placed: DataFrame, work_dir: str, rows_per_block: int = ROWS_PE
     """
     rows = placed.count()
     blocks = max(1, math.ceil(rows / rows_per_block))
-    dealt = materialize(
-        placed.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks))
-                          .cast("int")), work_dir)
+    deal = F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).cast("int")
+    # Packed up, the rows' own columns cannot clash with those added here.
+    dealt = materialize(placed.select(F.struct("*").alias("row"), "shard", "doc_id",
+                                      deal.alias("block")), work_dir)
     counts = dealt.groupBy("shard", "block").agg(F.count("*").alias("rows"))
     before = F.expr("sum(rows) OVER (PARTITION BY shard ORDER BY block "
                     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     starts = counts.select("shard", "block", F.coalesce(before, F.lit(0)).alias("start"))
     within = F.expr("row_number() OVER (PARTITION BY shard, block ORDER BY doc_id) - 1")
+    kept = [F.col(f"row.`{name}`") for name in placed.columns if name.lower() != "slot"]
     return (dealt.withColumn("within", within).join(starts, ["shard", "block"])
-            .withColumn("slot", F.col("start") + F.col("within"))
-            .drop("block", "start", "within"))
+            .select(*kept, (F.col("start") + F.col("within")).alias("slot")))
 
 
 def shard_placement_job(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:

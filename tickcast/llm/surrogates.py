@@ -109,7 +109,13 @@ def _person(attempt: int) -> Column:
 
 
 def _surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """Add each entity's ``surrogate`` of one attempt."""
+    """Add each entity's ``surrogate`` of one attempt.
+
+    Few numbers look exactly like some entities, and a corpus can hold most of them.
+    From the third attempt on, phone numbers may leave their exchange and private
+    addresses their network; later attempts add a digit each, or a port.
+    """
+    wider, longer = attempt >= 2, max(0, attempt - 5)
     seed = F.concat_ws("\x1f", F.lit(key), "kind", "entity", F.lit(str(attempt)))
     seeded = entities.withColumns({
         "stream": F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256)),
@@ -121,16 +127,20 @@ def _surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         r"substring(entity, length(regexp_extract(entity, '^\\+\\d{1,3}', 0)) + 1)")))
     # Exchange 555 belongs to invented numbers, and stays.
     fiction = F.locate("555-", F.col("entity"))
-    phone = F.when(fiction > 0, F.overlay(phone, F.lit("555"), fiction)).otherwise(phone)
+    if not wider:
+        phone = F.when(fiction > 0, F.overlay(phone, F.lit("555"), fiction)).otherwise(phone)
+    phone = F.concat(phone, *[_pick("0123456789", F.lit(40 + i % 20)) for i in range(longer)])
     octets = [_byte(F.lit(i)).cast("string") for i in range(1, 4)]
     private = F.col("entity").rlike(r"^(10|127|192\.168|172\.(1[6-9]|2\d|3[01]))\.")
-    first = F.when(private, "10").otherwise((_byte(F.lit(0)) % 15 + 240).cast("string"))
+    first = F.when(private & F.lit(not wider), "10").otherwise(
+        (_byte(F.lit(0)) % 15 + 240).cast("string"))
+    port = [F.lit(":"), (_byte(F.lit(4)) * 256 + _byte(F.lit(5))).cast("string")] if longer else []
     mail = F.concat(_scrambled(F.substring_index("entity", "@", 1)), F.lit("@"),
                     *[_pick("abcdefghijklmnopqrstuvwxyz", F.lit(50 + i)) for i in range(6)],
                     F.lit(".example.com"))
     return seeded.withColumn(
         "surrogate", F.when(F.col("kind") == "email", mail).when(F.col("kind") == "phone", phone)
-        .when(F.col("kind") == "address", F.concat_ws(".", first, *octets))
+        .when(F.col("kind") == "address", F.concat(F.concat_ws(".", first, *octets), *port))
         .when(F.col("kind") == "card", _number(F.col("card"), F.col("entity")))
         .otherwise(_person(attempt))).select("kind", "entity", "surrogate")
 
@@ -139,7 +149,8 @@ def assign_surrogates(entities: DataFrame, key: str, work_dir: str) -> DataFrame
     """Give every entity (distinct ``kind``, ``entity``) a surrogate of its own.
 
     An entity draws again while its surrogate is taken by another (the
-    alphabetically first keeps it) or is itself an entity of the corpus.
+    alphabetically first keeps it) or is itself an entity of the corpus. There
+    are ever more surrogates to draw from, so a few attempts settle all.
     """
     spark = entities.sparkSession
     entities = materialize(entities, f"{work_dir}/entities")

@@ -34,6 +34,7 @@ RANGE_BYTES = 32 << 20
 REVISIT_BYTES = 100
 MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1 << 18
+_HEAD = 4_096
 _BATCH_BYTES = 16 << 20
 
 RECORDS = pa.schema([
@@ -110,36 +111,6 @@ def _starts_record(head: bytes) -> bool:
     return re.match(rb"WARC/\d\.\d\r\n[A-Za-z-]+:", text) is not None
 
 
-def _next_record(file: pa.NativeFile, at: int, end: int) -> int | None:
-    """Offset of the first record that starts in [at, end)."""
-    while at < end:
-        file.seek(at)
-        chunk = file.read(_CHUNK)
-        place = chunk.find(MAGIC)
-        while place >= 0 and at + place < end:
-            file.seek(at + place)
-            if _starts_record(file.read(4096)):
-                return at + place
-            place = chunk.find(MAGIC, place + 1)
-        if len(chunk) < _CHUNK:
-            return None
-        at += len(chunk) - len(MAGIC) + 1
-    return None
-
-
-def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at an offset, and the offset after it."""
-    unpacker, parts = zlib.decompressobj(wbits=31), []
-    file.seek(at)
-    while not unpacker.eof:
-        chunk = file.read(_CHUNK)
-        if not chunk:
-            raise EOFError(f"record at byte {at} is cut off")
-        at += len(chunk)
-        parts.append(unpacker.decompress(chunk))
-    return b"".join(parts), at - len(unpacker.unused_data)
-
-
 def _parse(content: bytes, path: str, offset: int) -> dict:
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = {name.lower(): value.strip() for name, _, value in
@@ -156,14 +127,42 @@ def _parse(content: bytes, path: str, offset: int) -> dict:
 
 
 def read_range(path: str, start: int, end: int) -> Iterator[dict]:
-    """The records of an archive that start in a byte range."""
+    """The records of an archive that start in a byte range.
+
+    The file is read forward once: what a record leaves of a chunk begins the next one.
+    """
     store, name = _open(path)
     with store.open_input_file(name) as file:
-        at = _next_record(file, start, end)
-        while at is not None:
-            content, after = _member(file, at)
-            yield _parse(content, path, at)
-            at = _next_record(file, after, end)
+        file.seek(start)
+        at, ahead = start, b""  # bytes read but not used yet, from offset ``at`` on
+        while at < end:
+            place = ahead.find(MAGIC)
+            if place < 0 or len(ahead) - place < _HEAD:
+                more = file.read(_CHUNK)
+                if more:
+                    used = place if place >= 0 else max(0, len(ahead) - len(MAGIC) + 1)
+                    at, ahead = at + used, ahead[used:] + more
+                    continue
+                if place < 0:
+                    return
+            at, ahead = at + place, ahead[place:]
+            if at >= end:
+                return
+            if not _starts_record(ahead[:_HEAD]):
+                at, ahead = at + 1, ahead[1:]
+                continue
+            offset, unpacker = at, zlib.decompressobj(wbits=31)
+            parts = [unpacker.decompress(ahead)]
+            at += len(ahead)
+            while not unpacker.eof:
+                more = file.read(_CHUNK)
+                if not more:
+                    raise EOFError(f"record at byte {offset} is cut off")
+                parts.append(unpacker.decompress(more))
+                at += len(more)
+            ahead = unpacker.unused_data
+            at -= len(ahead)
+            yield _parse(b"".join(parts), path, offset)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +179,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """All records of archives given by ``path`` and ``bytes``, one task per byte range."""
+    """All records of archives given by ``path`` and ``bytes``, about one task per byte range."""
     ship_package(archives.sparkSession)
     starts = F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))
     ranges = archives.where("bytes > 0").select("path", F.explode(starts).alias("start")).select(
         "path", "start", (F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition(max(1, ranges.count())).mapInArrow(_read, RECORDS_DDL)
+    return ranges.repartitionByRange(max(1, ranges.count()), "path", "start").mapInArrow(_read, RECORDS_DDL)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
