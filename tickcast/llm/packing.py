@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -124,20 +125,25 @@ class WordIds(dict):
         cut = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._cut = regex.compile(cut.replace(r"\s", r"\p{White_Space}")).findall
         self._shown = dict(enumerate(byte_characters()))
+        self._packed = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size())]
         self._merged: dict[str, bytes] = {}
 
     def _cut_ids(self, cut: str) -> bytes:
         ids = self._merged.get(cut)
         if ids is None:
             shown = cut.encode().decode("latin-1").translate(self._shown)
-            ids = np.array([token.id for token in self._merge(shown)], "<u4").tobytes()
+            ids = b"".join([self._packed[token.id] for token in self._merge(shown)])
             if len(cut) <= LONGEST_REMEMBERED:
                 self._merged[cut] = ids
         return ids
 
     def __missing__(self, part: str) -> bytes:
-        normal = part.lower() if part.isascii() else self._normal(part)
-        ids = b"".join(map(self._cut_ids, self._cut(normal)))
+        # Up to U+00FF, the vocabulary's normal form only differs in case.
+        normal = part.lower() if part.isascii() or max(part) < "Ā" else self._normal(part)
+        if normal.isalpha():
+            ids = self._cut_ids(normal)
+        else:
+            ids = b"".join(map(self._cut_ids, self._cut(normal)))
         if len(part) <= LONGEST_REMEMBERED:
             self[part] = ids
         return ids
