@@ -12,6 +12,6 @@ changes AS (
     SELECT *, CASE WHEN base <> 0 THEN CAST(CAST(sign(moved) * ((20000 * abs(moved) + base) // (2 * base)) AS DECIMAL(38,2)) * 0.01 AS DECIMAL(38,2)) END AS change
     FROM units)
 SELECT symbol, tick.p AS current_price, tick.pct AS current_change, due.p AS next_forecast,
-       due.lo AS lower_bound, due.hi AS upper_bound, coalesce((['BEARISH', 'NEUTRAL', 'BULLISH'])[2 + CAST(sign(due.p - tick.p) AS INTEGER)], 'NEUTRAL') AS forecast_sentiment,
+       due.lo AS lower_bound, due.hi AS upper_bound, CASE WHEN due.p > tick.p THEN 'BULLISH' WHEN due.p < tick.p THEN 'BEARISH' ELSE 'NEUTRAL' END AS forecast_sentiment,
        change AS predicted_change_percent
 FROM changes ORDER BY change DESC NULLS LAST, symbol

@@ -7,5 +7,5 @@ coming AS (
     FROM coin_forecasts WHERE forecast_time >= TIMESTAMPTZ '2030-07-06 00:00:00+00' GROUP BY symbol)
 SELECT symbol, event_time, tick.p AS current_price, tick.pct AS current_change_percent,
        due.p AS next_hour_forecast, due.lo AS forecast_lower, due.hi AS forecast_upper,
-       coalesce((['BEARISH', 'NEUTRAL', 'BULLISH'])[2 + CAST(sign(due.p - tick.p) AS INTEGER)], 'NEUTRAL') AS forecast_sentiment
+       CASE WHEN due.p > tick.p THEN 'BULLISH' WHEN due.p < tick.p THEN 'BEARISH' ELSE 'NEUTRAL' END AS forecast_sentiment
 FROM newest LEFT JOIN coming USING (symbol) ORDER BY symbol
