@@ -1,12 +1,14 @@
-"""Health of the stored tables: fresh ticks and refreshed forecasts."""
+"""Health of the stored tables: fresh ticks, likely prices and refreshed forecasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickcast.functions.numeric import difference, exact_diff
 from tickcast.functions.timecols import as_of_col, floor_time, micros_between, shifted
 from tickcast.operators.series import tracked_symbols
+from tickcast.operators.surroundings import with_neighbours
 from tickcast.sources.tables import Tables
 
 STALE_HOURS = 24
@@ -86,6 +88,32 @@ def forecast_table_health(forecasts: DataFrame, runs: DataFrame, markets: DataFr
                     "last_written_at"))
 
 
+NEIGHBOURS_EACH_SIDE, LEAST_NEIGHBOURS = 5, 3
+
+
+def price_outliers(ticks: DataFrame) -> DataFrame:
+    """Ticks priced below half or above double what is usual around them.
+
+    Usual is the median of the five prices before and the five after, the smaller of the
+    two in the middle; ticks with fewer than three such neighbours are not judged.
+    """
+    count = F.size("neighbours")
+    usual = F.sort_array("neighbours")[F.floor((count - 1) / 2).cast("int")]
+    judged = (with_neighbours(ticks, NEIGHBOURS_EACH_SIDE).where(count >= LEAST_NEIGHBOURS)
+              .select("symbol", "event_time", "price", usual.alias("usual_price")))
+
+    def over_double(price, other):
+        exact = exact_diff(price, other) > F.col(other)
+        return F.coalesce(exact, difference(price, other) > F.col(other).cast("double"))
+
+    return judged.where((F.col("usual_price") > 0) & (
+        over_double("price", "usual_price") | over_double("usual_price", "price")))
+
+
+def price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_outliers(Tables(spark, tables_dir).coin_ticks)
+
+
 def tick_feed_health_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return tick_feed_health(t.coin_ticks, t.markets, spark, as_of)
