@@ -182,6 +182,26 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.search(r"\S+@[\w.]+\w", a)[0] == re.search(r"\((\S+@\S+)\)", b)[1].lower()
 
 
+def test_short_names_follow_the_full_name_of_their_text(spark):
+    # Invented people and numbers.
+    texts = ["Smith came. Mr. John Smith, then Mr. Smith, SMITH and John Smith met Mrs. Smith and Smithson.",
+             "Mr. Smith called (212) 555-0147 about 078-05-1120. Smith-Jones and John stay.", None, "Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = surrogates.replace_personal_data(docs.union(docs), "key").orderBy("document.doc_id").collect()
+    assert [r.text for r in rows[::2]] == [r.text for r in rows[1::2]]
+    first, second, null, bare = [r.text for r in rows[::2]]
+    full = re.fullmatch(r"(\w+) came\. Mr\. (\w+ \w+), then Mr\. (\w+), (\w+) and (\w+ \w+) met "
+                        r"Mrs\. (\w+) and Smithson\.", first)
+    last = full[2].split()[1]
+    assert (full[1], full[3], full[4], full[5]) == (last, last, last.upper(), full[2])
+    assert full[6] not in (last, "Smith") and last != "Smith"
+    other = re.fullmatch(r"Mr\. (\w+) called (\(\d{3}\) 555-\d{4}) about (\d{3}-\d\d-\d{4})\. "
+                         r"Smith-Jones and John stay\.", second)
+    assert {other[1], other[2], other[3]}.isdisjoint({"Smith", last, "(212) 555-0147", "078-05-1120"})
+    assert null is None and bare == "Smith"  # nothing shows that this is a person
+    assert [r.n_replaced for r in rows[::2]] == [6, 3, 0, 0]
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     tree = sharding.ShardTree.even(11)
     rows = spark.range(4000).withColumnRenamed("id", "doc_id")

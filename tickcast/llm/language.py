@@ -25,7 +25,7 @@ from tickcast.llm.tables import read_corpus
 from tickcast.session import ship_package
 
 FEATURES = 1 << 12
-SAMPLE_PER_LANGUAGE = 250
+SAMPLE_PER_LANGUAGE, SAMPLE_TOTAL = 250, 10_000
 ROUNDS = 120
 LEARNING_RATE = 1.0
 RIDGE = 1e-4
@@ -121,8 +121,9 @@ def _features_of(texts: pa.Array) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fit on at most ``per_language`` documents of each language, chosen by hash.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``. The languages of a
-    corpus are few, so the sampled features fit the driver. None without rows.
+    ``labelled`` has ``doc_id``, ``text`` and ``lang``. Of many languages, each gives
+    fewer documents: ``SAMPLE_TOTAL`` in all, so that their features (16 KB a document)
+    fit the driver, but at least one. None without rows.
     """
     ship_package(labelled.sparkSession)
 
@@ -136,6 +137,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     totals = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not totals:
         return None
+    per_language = max(1, min(per_language, SAMPLE_TOTAL // len(totals)))
     # Twice the wanted share by hash, so that chance leaves no language short; then cut.
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(2.0 * per_language / n))
                          for lang, n in totals.items()])

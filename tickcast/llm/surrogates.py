@@ -1,7 +1,9 @@
 """Replace personal data in texts by consistent surrogates.
 
-Found are e-mail addresses, phone and card numbers, IPv4 addresses, and names
-after a form of address. An entity gets the same surrogate wherever it occurs,
+Found are e-mail addresses, phone, card and social security numbers, IPv4 addresses,
+and names after a form of address. A shorter name in the same text ("Mr. Smith" or
+just "Smith" beside "Mr. John Smith") is the same person; if it fits several, it is
+the one with most names, then the first mentioned. An entity gets the same surrogate wherever it occurs,
 in any letter case, and no two entities share one; a surrogate is never an
 entity of the corpus itself. Surrogates keep kind and format: digits stay
 digits and punctuation stays in place, valid card numbers stay valid, private
@@ -33,13 +35,15 @@ MALE = _written("Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|Г-н")
 FEMALE = _written("Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа")
 EMAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*"
          r"(?<=\.[A-Za-z]{2,24})")
-PHONE = r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
+PHONE = (r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)"
+         r"|(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?![\w-])")
+SOCIAL = r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-]|\.\d)"
 CARD = r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w-]|\.\d)"
 ADDRESS = (r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
            r"(?!\w|\.\d)")
 PERSON = (rf"(?<![\p{{L}}-])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}{{1,40}}"
           r"(?: \p{Lu}\p{L}{1,40}){0,2}")
-ENTITY = "|".join([EMAIL, PHONE, CARD, ADDRESS, PERSON])
+ENTITY = "|".join([EMAIL, PHONE, SOCIAL, CARD, ADDRESS, PERSON])
 
 # Syllables that surrogate names are made of, and the endings that mark gender.
 LATIN = "ba be bi bo da de di do ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro".split()
@@ -48,10 +52,12 @@ CYRILLIC = "ба бе би бо да де ди до ка ке ки ко ла л
 
 def _kind(mention: Column) -> Column:
     return (F.when(mention.contains("@"), "email")
-            .when(mention.startswith("+"), "phone")
+            .when(mention.rlike(r"^[+(]"), "phone")
+            .when(mention.rlike(rf"^{SOCIAL}$"), "social")
             .when(mention.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
             .when(mention.rlike(r"^\d"), "card")
-            .when(mention.rlike(rf"^(?:{MALE})\.? "), "man").otherwise("woman"))
+            .when(mention.rlike(rf"^(?:{MALE})\.? "), "man")
+            .when(mention.rlike(rf"^(?:{FEMALE})\.? "), "woman").otherwise("bare"))
 
 
 def _name(mention: Column) -> Column:
@@ -63,6 +69,43 @@ def _entity(kind: Column, mention: Column) -> Column:
     return F.lower(F.when(kind.isin("man", "woman"), _name(mention)).otherwise(mention))
 
 
+def _endings(name: Column) -> Column:
+    """The name, and what is left of it without its first words; names have three at most."""
+    return F.array_distinct(F.array(name, F.substring_index(name, " ", -2),
+                                    F.substring_index(name, " ", -1)))
+
+
+def _pattern(text: Column) -> Column:
+    """Pattern of the entities in ``text``: its people also count without a form of address."""
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)),
+                                  lambda mention: _endings(_name(mention))))
+    written = F.array_distinct(F.concat(names, F.transform(names, F.upper),
+                                        F.transform(names, F.initcap)))
+    # Downwards, so that a name comes before its own beginning.
+    bare = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}-])(?=\p{{Lu}})(?:"),
+                    F.array_join(F.sort_array(written, asc=False), "|"), F.lit(r")(?![\p{L}-])"))
+    return F.when(F.size(names) > 0, bare).otherwise(ENTITY)
+
+
+def _with_people(mentions: DataFrame) -> DataFrame:
+    """Mentions of people with the ``kind`` and ``entity`` of the fullest name they fit.
+
+    Adds ``words``, the number of words that the mention itself gives of the name.
+    """
+    count = F.size(F.split("entity", " "))
+    people = (mentions.where(F.col("kind").isin("man", "woman"))
+              .select("id", F.struct((-count).alias("words"), "at", "kind", "entity").alias("person"),
+                      F.explode(_endings(F.col("entity"))).alias("called"))
+              .select("id", "called", "person", F.explode(F.array("person.kind", F.lit("bare")))
+                      .alias("called_as"))
+              .groupBy("id", "called", "called_as").agg(F.min("person").alias("person")))
+    return (mentions.withColumnsRenamed({"kind": "called_as", "entity": "called"})
+            .join(people, ["id", "called", "called_as"], "left")
+            .select("id", "at", "mention", F.size(F.split("called", " ")).alias("words"),
+                    F.coalesce("person.kind", "called_as").alias("kind"),
+                    F.coalesce("person.entity", "called").alias("entity")))
+
+
 def _byte(i: Column) -> Column:
     """Keyed pseudo-random number from 0 to 255; wraps after 64 places."""
     place = F.pmod(i, F.lit(64)) * 2 + 1
@@ -139,7 +182,8 @@ def _surrogates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
                     *[_pick("abcdefghijklmnopqrstuvwxyz", F.lit(50 + i)) for i in range(6)],
                     F.lit(".example.com"))
     return seeded.withColumn(
-        "surrogate", F.when(F.col("kind") == "email", mail).when(F.col("kind") == "phone", phone)
+        "surrogate", F.when(F.col("kind") == "email", mail)
+        .when(F.col("kind").isin("phone", "social"), phone)
         .when(F.col("kind") == "address", F.concat(F.concat_ws(".", first, *octets), *port))
         .when(F.col("kind") == "card", _number(F.col("card"), F.col("entity")))
         .otherwise(_person(attempt))).select("kind", "entity", "surrogate")
@@ -182,21 +226,24 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     work = new_run_dir(spark, "surrogates")
     found = docs.where(F.col("text").rlike(ENTITY)).select(
         text_identity().alias("id"), F.posexplode(F.regexp_extract_all(
-            "text", F.lit(ENTITY), F.lit(0))).alias("at", "mention"))
+            "text", _pattern(F.col("text")), F.lit(0))).alias("at", "mention")).distinct()
     kind = _kind(F.col("mention"))
     mentions = materialize(found.withColumn("kind", kind).withColumn(
-        "entity", _entity(F.col("kind"), F.col("mention"))), f"{work}/mentions")
+        "entity", _entity(F.col("kind"), F.col("mention"))), f"{work}/found")
+    mentions = materialize(_with_people(mentions), f"{work}/mentions")
     known = assign_surrogates(mentions.select("kind", "entity").distinct(), key, work)
-    named = F.col("kind").isin("man", "woman")
+    named = F.col("kind").isin("man", "woman", "bare")
+    surrogate = F.when(named, F.array_join(F.slice(F.split("surrogate", " "), -F.col("words"),
+                                                   F.col("words")), " ")).otherwise(F.col("surrogate"))
     address = F.when(named, F.regexp_extract("mention", rf"^(?:{MALE}|{FEMALE})\.? ", 0))
     capitals = (F.upper("mention") == F.col("mention")) & F.col("mention").rlike(r"\p{L}")
-    new = F.concat(F.coalesce(address, F.lit("")), F.when(capitals, F.upper("surrogate"))
-                   .otherwise(F.col("surrogate")))
+    new = F.concat(F.coalesce(address, F.lit("")), F.when(capitals, F.upper(surrogate))
+                   .otherwise(surrogate))
     replaced = mentions.join(known, ["kind", "entity"]).groupBy("id").agg(F.sort_array(
         F.collect_set(F.struct("at", new.alias("new")))).alias("mentions"))
     rows = docs.select(text_identity().alias("identity"), F.struct("*").alias("document"))
     joined = rows.join(replaced, rows["identity"] == replaced["id"], "left").withColumn(
-        "rest", F.when(F.col("mentions").isNotNull(), F.split("document.text", ENTITY)))
+        "rest", F.when(F.col("mentions").isNotNull(), F.split("document.text", _pattern(F.col("document.text")))))
     whole = F.array_join(F.transform("rest", lambda part, i: F.concat(
         part, F.coalesce(F.get("mentions", i)["new"], F.lit("")))), "")
     return joined.select(
