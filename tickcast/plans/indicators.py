@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from tickcast import config
 from tickcast.operators import indicators
 from tickcast.operators import series as S
+from tickcast.operators.correlation import pair_correlations
 from tickcast.session import new_run_dir
 from tickcast.sources.tables import Tables
 
 
-# Returns that differ by less are one value, which correlates with nothing.
-LEAST_SPREAD = 1e-9
-
-
 def hourly_returns(series: DataFrame) -> DataFrame:
     """Relative change from each hour to the next, where both hours have a price."""
     before = Window.partitionBy("symbol").orderBy("ds")
@@ -29,18 +26,13 @@ def symbol_correlation(ticks: DataFrame, markets: DataFrame, spark=None, as_of=N
                        days: float = config.HOURLY_DAYS) -> DataFrame:
     """Correlation of hourly returns for every pair of tracked symbols, over shared hours.
 
-    Symbols meet hour by hour, and each task reduces its pairs to moments that merge,
-    so only one row per pair and task is shuffled. Pairs with fewer than two shared
-    hours are left out; the correlation is null where one symbol did not move.
+    Pairs with fewer than two shared hours are left out; the correlation is null where
+    one symbol did not move.
     """
     changes = hourly_returns(S.hourly_series(ticks, markets, spark, as_of, days))
-    first = changes.select("ds", F.col("symbol").alias("symbol_a"), F.col("change").alias("a"))
-    second = changes.select("ds", F.col("symbol").alias("symbol_b"), F.col("change").alias("b"))
-    moved = (F.max("a") - F.min("a") > LEAST_SPREAD) & (F.max("b") - F.min("b") > LEAST_SPREAD)
-    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
-    return (first.join(second, "ds").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
-            .agg(F.count("*").alias("hours"), F.when(moved, within).alias("correlation"))
-            .where("hours >= 2"))
+    hour = F.floor(F.unix_micros("ds") / 3_600_000_000).cast("int").alias("hour")
+    return pair_correlations(changes.select("symbol", hour, "change"),
+                             S.tracked_symbols(markets).count())
 
 
 def technical_indicators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
